@@ -66,3 +66,16 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, so reruns find earlier output."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/prefspark/{job}/{digest}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small per-file or per-election facts that several later joins read,
+    so they are neither recomputed nor lost with an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
