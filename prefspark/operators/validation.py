@@ -90,14 +90,16 @@ def valid_ballots(data: ElectionData, formats=RANKED_FORMATS,
     cols = ["ballot_id", "election_id", "weight", "ranking", "cast_at", "received_at",
             "format", "closed_at", "n_candidates"] + (["raw_ranking"] if raw else [])
     kept = judged_ballots(data, tuning).where(F.col("reason").isNull() & F.col("format").isin(*formats))
-    return kept.select(*cols).dropDuplicates(["ballot_id"])
+    # Rows sharing a ballot_id are identical copies, so a distinct over the kept
+    # columns removes them; unlike a keyed de-duplication it needs no first()
+    # buffers for the array column and runs as a partial + final hash aggregate.
+    return kept.select(*cols).distinct()
 
 
 def rejected_ballots(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
     """Each rejected ballot_id once, with election_id and reason."""
     return (judged_ballots(data, tuning).where(F.col("reason").isNotNull())
-            .select("ballot_id", "election_id", "reason")
-            .dropDuplicates(["ballot_id"]))
+            .select("ballot_id", "election_id", "reason").distinct())
 
 
 def judged_pairwise_counts(data: ElectionData) -> DataFrame:

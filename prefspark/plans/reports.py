@@ -41,27 +41,28 @@ def validate_candidates(data: ElectionData) -> DataFrame:
 
 
 def _ballot_facts(data: ElectionData, tuning: JoinTuning) -> DataFrame:
-    """One row per ballot_id of a known election: rows delivered, verdict, lateness, weight."""
+    """One row per ballot_id of a known election: verdict, weight and lateness.
+
+    Copies of a ballot are identical, so a distinct over these columns is exact
+    and stays a hash aggregate.
+    """
     judged = judged_ballots(data, tuning).where(F.col("format").isNotNull())
-    return (judged.groupBy("ballot_id")
-            .agg(F.first(KEY).alias(KEY), F.count(F.lit(1)).alias("rows"),
-                 F.first("reason").alias("reason"), F.first("weight").alias("weight"),
-                 F.first("received_at").alias("received_at"), F.first("closed_at").alias("closed_at")))
+    return judged.select("ballot_id", KEY, "reason", "weight", "received_at", "closed_at").distinct()
 
 
 def election_integrity_report(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
     """Per election: declared vs. actual candidates and ballots kept, rejected, redelivered and late."""
     facts = _ballot_facts(data, tuning)
     counts = (facts.groupBy(KEY).agg(
-        F.sum("rows").alias("ballot_rows"),
         F.count(F.lit(1)).alias("n_ballots"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"),
         F.count(F.when(F.col("received_at") > F.col("closed_at"), 1)).alias("n_late")))
+    rows = data.ballots.groupBy(KEY).agg(F.count(F.lit(1)).alias("ballot_rows"))
     n_cands = (data.candidates.select(KEY, "candidate_id").distinct()
                .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_candidates")))
     return (data.elections.select(KEY, normalized_format("ballot_format").alias("format"), "n_declared")
-            .join(n_cands, KEY, "left").join(counts, KEY, "left")
+            .join(n_cands, KEY, "left").join(counts, KEY, "left").join(rows, KEY, "left")
             .select(KEY, "format", "n_declared", _zero("n_candidates"),
                     (F.col("n_declared") != F.coalesce("n_candidates", F.lit(0))).alias("count_mismatch"),
                     _zero("ballot_rows"), _zero("n_ballots"), _zero("n_valid"), _zero("n_rejected"),
@@ -228,5 +229,5 @@ def clean_ballot_tables(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING)
     kept = valid_ballots(data, RANKED_FORMATS, tuning).select(
         "ballot_id", KEY, "weight", "ranking", "cast_at", "received_at")
     rejected = (judged_ballots(data, tuning).where(F.col("reason").isNotNull())
-                .select("ballot_id", KEY, "reason").dropDuplicates(["ballot_id"]))
+                .select("ballot_id", KEY, "reason").distinct())
     return kept, rejected
