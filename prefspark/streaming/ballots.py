@@ -26,9 +26,15 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 def ballot_stream(spark: SparkSession, ballots_path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """The ballots table read as a stream in stored order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(ballots_path))
+    """The ballots table read as a stream, file by file in arrival order.
+
+    ``ballots_path`` is a folder of arriving Parquet files, or ``folder/pattern``
+    where the last part is a file-name glob selecting the ballot files in it.
+    """
+    folder, _, pattern = ballots_path.rstrip("/").rpartition("/")
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("pathGlobFilter", pattern))
+    return reader.parquet(folder)
 
 
 def judged_stream(stream: DataFrame, data: ElectionData) -> DataFrame:
