@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import archive as A
 from .plans import elections as E
 from .plans import reports as Rp
+from .plans import runoff as R
 from .plans import writers as Wr
 from .session import job_folder
 from .sources.preflib import PreflibArchive
@@ -355,3 +356,15 @@ def streaming_pairwise_support(spark, folder):
 def streaming_turnout_windows(spark, folder):
     return S.turnout_windows(spark, _data(spark, folder), _ballots_path(folder),
                              job_folder(spark, "streaming_turnout_windows", folder))
+
+
+# ---------------------------------------------------------------- iterative rules
+
+def instant_runoff(spark, folder):
+    """Instant-runoff elimination round and final place of every soc/soi candidate."""
+    return R.instant_runoff(_data(spark, folder))
+
+
+def plackett_luce_strengths(spark, folder):
+    """Maximum-likelihood Plackett-Luce strengths of every soc/soi election."""
+    return R.plackett_luce(_data(spark, folder), max_iter=100)
