@@ -9,7 +9,7 @@ from ..functions.columns import ALL_FORMATS, RANKED_FORMATS, clean_name, normali
 from ..operators import graph as G
 from ..operators import pairwise as P
 from ..operators import positional as R
-from ..operators.joins import DEFAULT_TUNING, JoinTuning
+from ..operators.joins import DEFAULT_TUNING, JoinTuning, join_dimension
 from ..operators.profile import election_scope
 from ..operators.validation import judged_ballots, valid_ballots
 from ..sources.tables import ElectionData
@@ -219,7 +219,7 @@ def approx_frequent_orders(data: ElectionData, support: float = 0.01) -> DataFra
     b = ranked_profile(data).ballots.where(F.col("weight") > 0)
     per_order = b.groupBy(KEY, "ranking").agg(F.sum("weight").alias("est_weight"))
     totals = b.groupBy(KEY).agg(F.sum("weight").alias("total"))
-    return (per_order.join(totals, KEY)
+    return (join_dimension(per_order, totals, KEY, "inner")
             .where(F.col("est_weight") >= F.lit(support) * F.col("total"))
             .select(KEY, "ranking", "est_weight"))
 
