@@ -367,4 +367,4 @@ def instant_runoff(spark, folder):
 
 def plackett_luce_strengths(spark, folder):
     """Maximum-likelihood Plackett-Luce strengths of every soc/soi election."""
-    return R.plackett_luce(_data(spark, folder), max_iter=100)
+    return R.plackett_luce(_data(spark, folder))

@@ -120,9 +120,73 @@ def _strongly_connected(edges: DataFrame, cands: DataFrame) -> DataFrame:
     return full[0].join(full[1], KEY)
 
 
-def plackett_luce(data: ElectionData, max_iter: int = 200, tol: float = 1e-11,
+def _mm_update(model_o: DataFrame, strength: DataFrame, small: bool, tuning: JoinTuning) -> DataFrame:
+    """One minorise-maximise pass: (key, candidate_id, s, wins) -> the same, normalised to sum 1.
+
+    Every sum is of positive terms: the strength left at a stage is the strength
+    outside the ranking plus a suffix sum of the listed strengths, and each order
+    adds weight * C[stage] for every declared candidate directly. Differences of
+    large sums would cancel catastrophically when strengths are far apart.
+    """
+    gmap = strength.groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("candidate_id", "s"))).alias("g"))
+    o = (model_o.join(F.broadcast(gmap), KEY) if small
+         else join_dimension(model_o, gmap, KEY, "inner", tuning))
+    m = F.size("ranking")
+    gam = F.transform("ranking", lambda x: F.element_at(F.col("g"), x))
+    outside = F.aggregate(F.filter(F.map_entries("g"), lambda e: ~F.array_contains(F.col("ranking"), e["key"])),
+                          F.lit(0.0), lambda a, e: a + e["value"])
+    stages = F.sequence(F.lit(1), m)
+    left = F.transform(stages, lambda i: F.col("outside") + F.aggregate(
+        F.slice(F.col("gam"), i, m - i + 1), F.lit(0.0), lambda a, x: a + x))
+    cum = F.transform(stages, lambda i: F.aggregate(
+        F.slice(F.col("left"), 1, i), F.lit(0.0), lambda a, x: a + 1.0 / x))
+    # a candidate stays in the race up to its own position when listed, else to the last stage
+    stage_of = lambda j: F.least(F.coalesce(F.nullif(F.array_position(F.col("ranking"), j), F.lit(0)), m), m)
+    per_candidate = F.transform(F.map_keys("g"), lambda j: F.struct(
+        j.alias("candidate_id"), (F.col("weight") * F.element_at(F.col("cum"), stage_of(j).cast("int"))).alias("d")))
+    den = (o.withColumn("gam", gam).withColumn("outside", outside)
+           .withColumn("left", left).withColumn("cum", cum)
+           .select(KEY, F.inline(per_candidate))
+           .groupBy(KEY, "candidate_id").agg(F.sum("d").alias("den")))
+    upd = strength.join(den, [KEY, "candidate_id"]).withColumn("raw", F.col("wins") / F.col("den"))
+    norm = upd.groupBy(KEY).agg(F.sum("raw").alias("z"))
+    return upd.join(norm, KEY).select(KEY, "candidate_id", (F.col("raw") / F.col("z")).alias("s"), "wins")
+
+
+def _extrapolate(s0: DataFrame, s1: DataFrame, s2: DataFrame) -> DataFrame:
+    """SQUAREM step in log-strength space from three successive MM iterates, per election.
+
+    With r = t1 - t0 and v = t2 - 2 t1 + t0 (t = log s), the step is
+    t0 - 2 a r + a^2 v with a = min(-|r| / |v|, -1). An election whose step is not
+    finite (or whose iterates stopped moving) keeps the plain MM iterate s2.
+    """
+    cols = [KEY, "candidate_id"]
+    t = (s0.select(*cols, F.log("s").alias("t0"), "wins")
+         .join(s1.select(*cols, F.log("s").alias("t1")), cols)
+         .join(s2.select(*cols, "s", F.log("s").alias("t2")), cols)
+         .withColumn("r", F.col("t1") - F.col("t0"))
+         .withColumn("v", F.col("t2") - 2 * F.col("t1") + F.col("t0")))
+    norms = t.groupBy(KEY).agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("nr"),
+                               F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("nv"))
+    a = F.least(-F.col("nr") / F.col("nv"), F.lit(-1.0))
+    step = (t.join(norms, KEY)
+            .withColumn("tn", F.when(F.col("nv") > 0, F.col("t0") - 2 * a * F.col("r") + a * a * F.col("v"))))
+    finite = F.col("tn").isNotNull() & ~F.isnan("tn") & ~F.col("tn").isin(float("inf"), float("-inf"))
+    top = step.groupBy(KEY).agg(F.max("tn").alias("tmax"),
+                                F.sum(F.when(finite, 0).otherwise(1)).alias("bad"))
+    # any positive point is a valid start for an MM pass; bounding the extrapolated spread
+    # keeps the next pass finite (later MM passes may still move further)
+    e = step.join(top, KEY).withColumn("u", F.exp(F.greatest(F.col("tn") - F.col("tmax"), F.lit(-200.0))))
+    z = e.groupBy(KEY).agg(F.sum("u").alias("z"))
+    return (e.join(z, KEY)
+            .select(*cols, F.when(F.col("bad") == 0, F.col("u") / F.col("z")).otherwise(F.col("s")).alias("s"),
+                    "wins"))
+
+
+def plackett_luce(data: ElectionData, max_cycles: int = 100, tol: float = 1e-12,
                   tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
-    """Maximum-likelihood Plackett-Luce strengths (summing to 1) by minorise-maximise updates.
+    """Maximum-likelihood Plackett-Luce strengths (summing to 1) by accelerated MM updates.
 
     A ballot c1..ck contributes, at each stage i, the choice of c_i among the
     declared candidates not yet chosen. The last choice of a complete ranking
@@ -134,15 +198,17 @@ def plackett_luce(data: ElectionData, max_iter: int = 200, tol: float = 1e-11,
 
     where wins_j is the weight of stages won by j, and j is left up to its own
     position when listed within the stages, otherwise up to the last stage.
+    Plain MM converges linearly and very slowly when weights are extreme, so
+    each cycle takes two MM passes, extrapolates per election (SQUAREM) and
+    takes one more MM pass from the extrapolated point.
+
     Elections whose maximum is not attained (support graph not strongly
     connected) get nulls; a single declared candidate gets strength 1.
 
-    Each update is one pass over the weighted distinct orders, which stay in
-    place: the per-election strength map is joined to them (broadcast when
-    small) and only per-candidate partial sums are shuffled. The strengths are
-    checkpointed every update so plans stay the same size. MM increases the
-    likelihood at every step but converges slowly when weights are extreme
-    (strengths many orders of magnitude apart); ``max_iter`` bounds the passes.
+    Every pass reads the weighted distinct orders in place: the per-election
+    strength map is joined to them (broadcast when small) and only
+    per-candidate partial sums are shuffled. Every iterate is checkpointed, so
+    plans stay the same size (caching alone would keep the whole cycle's plan).
     """
     profile = ranked_profile(data)
     orders = weighted_orders(profile)
@@ -160,35 +226,13 @@ def plackett_luce(data: ElectionData, max_iter: int = 200, tol: float = 1e-11,
                            .select(KEY, "candidate_id", (1.0 / F.col("n")).alias("s"), "wins"))
     # one strength map per fitted election: broadcast when the election count allows
     small = fits_broadcast(fit, tuning.broadcast_rows)
-    for _ in range(max_iter):
-        gmap = strength.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("candidate_id", "s")))
-                                         .alias("g"), F.sum("s").alias("total"))
-        o = (model_o.join(F.broadcast(gmap), KEY) if small
-             else join_dimension(model_o, gmap, KEY, "inner", tuning))
-        gam = F.transform("ranking", lambda x: F.try_element_at(F.col("g"), x))
-        stages = F.sequence(F.lit(1), F.size("ranking"))
-        # strength left at stage i (1-based): total minus the strengths chosen before it
-        left = F.transform(stages, lambda i: F.col("total") - F.aggregate(
-            F.slice(F.col("gam"), 1, i - 1), F.lit(0.0), lambda a, x: a + x))
-        cum = F.transform(stages, lambda i: F.aggregate(
-            F.slice(F.col("left"), 1, i), F.lit(0.0), lambda a, x: a + 1.0 / x))
-        staged = o.withColumn("gam", gam).withColumn("left", left).withColumn("cum", cum)
-        last = F.element_at(F.col("cum"), -1)
-        base = staged.groupBy(KEY).agg(F.sum(F.col("weight") * last).alias("base"))
-        listed = (staged.select(KEY, "weight", last.alias("last"),
-                                F.posexplode("ranking").alias("pos", "candidate_id"), "cum")
-                  .select(KEY, "candidate_id",
-                          (F.col("weight") * (F.element_at(F.col("cum"), F.col("pos") + 1) - F.col("last")))
-                          .alias("adj"))
-                  .groupBy(KEY, "candidate_id").agg(F.sum("adj").alias("adj")))
-        upd = (strength.join(base, KEY).join(listed, [KEY, "candidate_id"], "left")
-               .withColumn("raw", F.col("wins") / (F.col("base") + F.coalesce("adj", F.lit(0.0)))))
-        norm = upd.groupBy(KEY).agg(F.sum("raw").alias("z"))
-        new = materialize(upd.join(norm, KEY)
-                          .select(KEY, "candidate_id", (F.col("raw") / F.col("z")).alias("s"), "wins",
-                                  F.abs(F.col("raw") / F.col("z") - F.col("s")).alias("delta")))
-        change = new.agg(F.max("delta")).first()[0]
-        strength = new.drop("delta")
+    for _ in range(max_cycles):
+        s1 = materialize(_mm_update(model_o, strength, small, tuning))
+        s2 = materialize(_mm_update(model_o, s1, small, tuning))
+        s3 = materialize(_mm_update(model_o, _extrapolate(strength, s1, s2), small, tuning))
+        change = (s3.join(strength.select(KEY, "candidate_id", F.col("s").alias("s0")), [KEY, "candidate_id"])
+                  .agg(F.max(F.abs(F.col("s") - F.col("s0")))).first()[0])
+        strength = s3
         if change is None or change < tol:
             break
     single = n.where("n = 1").select(KEY)

@@ -126,3 +126,46 @@ def test_plackett_luce_fixtures(data):
     # some candidate is never chosen ahead of another: no maximum at positive strengths
     for e in (2, 4, 6):
         assert all(v is None for v in got[e].values())
+
+
+def _strongly_connected(cands, ballots):
+    """Whether every candidate reaches every other along 'chosen ahead of' edges."""
+    ids = set(cands)
+    ahead = {c: set() for c in ids}
+    for w, r in ballots:
+        if w <= 0:
+            continue
+        for i, a in enumerate(r):
+            later = set(r[i + 1:]) | (ids - set(r))
+            ahead[a] |= later - {a}
+
+    def reach(start, edges):
+        seen, todo = {start}, [start]
+        while todo:
+            for b in edges[todo.pop()]:
+                if b not in seen:
+                    seen.add(b)
+                    todo.append(b)
+        return seen
+
+    back = {c: {a for a in ids if c in ahead[a]} for c in ids}
+    root = min(ids)
+    return reach(root, ahead) == ids and reach(root, back) == ids
+
+
+def test_plackett_luce_matches_reference(spark, data_root):
+    data = ElectionData.from_folder(spark, f"{data_root}/sf0.001")
+    cands, ballots = _profiles(data)
+    got = {}
+    for r in R.plackett_luce(data).collect():
+        got.setdefault(r["election_id"], {})[r["candidate_id"]] = r["strength"]
+    assert set(got) == set(cands)
+    for e, cs in cands.items():
+        if len(cs) == 1:
+            assert got[e] == {cs[0]: 1.0}
+        elif not _strongly_connected(cs, ballots.get(e, [])):
+            assert all(v is None for v in got[e].values()), e
+        else:
+            ref = reference_strengths(cs, ballots[e])
+            for c, v in ref.items():
+                assert got[e][c] == pytest.approx(v, abs=1e-8), (e, c)
