@@ -145,13 +145,18 @@ def _mm_update(model_o: DataFrame, strength: DataFrame, small: bool, tuning: Joi
     stage_of = lambda j: F.least(F.coalesce(F.nullif(F.array_position(F.col("ranking"), j), F.lit(0)), m), m)
     per_candidate = F.transform(F.map_keys("g"), lambda j: F.struct(
         j.alias("candidate_id"), (F.col("weight") * F.element_at(F.col("cum"), stage_of(j).cast("int"))).alias("d")))
-    den = (o.withColumn("gam", gam).withColumn("outside", outside)
-           .withColumn("left", left).withColumn("cum", cum)
-           .select(KEY, F.inline(per_candidate))
+    staged = (o.withColumn("gam", gam).withColumn("outside", outside)
+              .withColumn("left", left).withColumn("cum", cum))
+    den = (staged.select(KEY, F.inline(per_candidate))
            .groupBy(KEY, "candidate_id").agg(F.sum("d").alias("den")))
+    # log-likelihood of the input point, per election (each stage: log s(chosen) - log s(left))
+    stage_ll = F.aggregate(stages, F.lit(0.0), lambda a, i: a + F.log(F.element_at(F.col("gam"), i))
+                           - F.log(F.element_at(F.col("left"), i)))
+    ll = staged.groupBy(KEY).agg(F.sum(F.col("weight") * stage_ll).alias("ll"))
     upd = strength.join(den, [KEY, "candidate_id"]).withColumn("raw", F.col("wins") / F.col("den"))
     norm = upd.groupBy(KEY).agg(F.sum("raw").alias("z"))
-    return upd.join(norm, KEY).select(KEY, "candidate_id", (F.col("raw") / F.col("z")).alias("s"), "wins")
+    return (upd.join(norm, KEY).join(ll, KEY)
+            .select(KEY, "candidate_id", (F.col("raw") / F.col("z")).alias("s"), "wins", "ll"))
 
 
 def _extrapolate(s0: DataFrame, s1: DataFrame, s2: DataFrame) -> DataFrame:
@@ -200,7 +205,8 @@ def plackett_luce(data: ElectionData, max_cycles: int = 100, tol: float = 1e-12,
     position when listed within the stages, otherwise up to the last stage.
     Plain MM converges linearly and very slowly when weights are extreme, so
     each cycle takes two MM passes, extrapolates per election (SQUAREM) and
-    takes one more MM pass from the extrapolated point.
+    takes one more MM pass from the extrapolated point, keeping it only when the
+    likelihood there is no lower than at the cycle's start.
 
     Elections whose maximum is not attained (support graph not strongly
     connected) get nulls; a single declared candidate gets strength 1.
@@ -228,11 +234,21 @@ def plackett_luce(data: ElectionData, max_cycles: int = 100, tol: float = 1e-12,
     small = fits_broadcast(fit, tuning.broadcast_rows)
     for _ in range(max_cycles):
         s1 = materialize(_mm_update(model_o, strength, small, tuning))
-        s2 = materialize(_mm_update(model_o, s1, small, tuning))
-        s3 = materialize(_mm_update(model_o, _extrapolate(strength, s1, s2), small, tuning))
-        change = (s3.join(strength.select(KEY, "candidate_id", F.col("s").alias("s0")), [KEY, "candidate_id"])
-                  .agg(F.max(F.abs(F.col("s") - F.col("s0")))).first()[0])
-        strength = s3
+        s2 = materialize(_mm_update(model_o, s1.drop("ll"), small, tuning))
+        # s1 carries ll(s0) and the pass from the extrapolated point x carries ll(x). As in
+        # SQUAREM, x is kept only when ll(x) is not below ll(s0) by more than rounding (a
+        # relative 1e-12); otherwise the plain MM iterate s2 is.
+        x = _extrapolate(strength, s1, s2)
+        s3 = _mm_update(model_o, x, small, tuning)
+        keep = ~F.isnan("ll") & (F.col("ll") >= F.col("ll_s0") - F.lit(1e-12) * F.abs(F.col("ll_s0")))
+        nxt = materialize(
+            s3.join(s2.select(KEY, "candidate_id", F.col("s").alias("s2")), [KEY, "candidate_id"])
+            .join(s1.select(KEY, "candidate_id", F.col("ll").alias("ll_s0")), [KEY, "candidate_id"])
+            .join(strength.select(KEY, "candidate_id", F.col("s").alias("s0")), [KEY, "candidate_id"])
+            .select(KEY, "candidate_id", F.when(keep, F.col("s")).otherwise(F.col("s2")).alias("s"), "wins",
+                    "s0"))
+        change = nxt.agg(F.max(F.abs(F.col("s") - F.col("s0")))).first()[0]
+        strength = nxt.drop("s0")
         if change is None or change < tol:
             break
     single = n.where("n = 1").select(KEY)
