@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import fold, read_table
+from .decontamination import find_benchmark_passages
 from .language import predict_languages, train_language_model
+from .neighbours import nearest_neighbours
 from .packing import pack_documents
+from .repeats import remove_repeats
+from .secrets import find_secrets, listed, text_key
+from .sharding import shard_documents
 from .simhash import near_duplicates
 from .token_counts import count_tokens
 from .toxicity import score_toxicity, train_toxicity_model
@@ -59,3 +64,42 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     return count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and its similarity."""
+    return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts; equal texts share a shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    placed = shard_documents(read_table(spark, folder, "documents"), F.xxhash64("text"), 16, carry={
+        "size": (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long"), "text_crc32": F.crc32(text)})
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, positions, and how many look live."""
+    docs = read_table(spark, folder, "documents")
+    found = find_secrets(docs)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    told = found.select("text_key", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), F.size("live").cast("long").alias("n_live"))
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(told, "text_key").drop("text_key")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur twice are gone."""
+    done = remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th embedding, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
