@@ -72,6 +72,8 @@ class Grams:
 
     def buckets(self, n: int) -> np.ndarray:
         letters, length = self.letters, len(self.letters)
+        if length < n:
+            return np.full(length, 1 << self.bits, dtype=np.int32)
         hashed = np.full(length, n, dtype=np.uint32)
         inside = np.zeros(length, dtype=bool)  # a blank in the middle: two words
         for k in range(n):

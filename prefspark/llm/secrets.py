@@ -23,11 +23,11 @@ PATTERNS = {
 #: Unnamed tokens mix cases and digits. They count only where ownership supports them.
 TOKEN_PATTERN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
                  r"[A-Za-z0-9+/_-]{20,}+")
-SPANS = "array<struct<start:int,end:int,rank:int,kind:string,value:bigint>>"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:bigint>>"
 
 
 def spans_of(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Matches of ``pattern`` as (start, end, rank, kind, hash of the value), in code points."""
+    """Matches of ``pattern`` as (start, rank, end, kind, hash of the value), in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"), values.alias("value"))
@@ -35,7 +35,7 @@ def spans_of(text: Column, kind: str, rank: int, pattern: str, group: int, least
     def step(state: Column, row: Column) -> Column:
         start = state["at"] + F.length(row["before"])
         end = start + F.coalesce(F.length(row["match"]), F.lit(0))
-        own = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+        own = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                        F.xxhash64(row["value"]).alias("value"))
         kept = F.when(F.length(row["value"]) >= least, F.array(own)).otherwise(F.array().cast(SPANS))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
