@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ALL_FORMATS, RANKED_FORMATS, clean_name, normalized_format
@@ -24,11 +24,20 @@ def _zero(c: str):
 
 # ---------------------------------------------------------------- data quality
 
+def case_folded(name: Column) -> Column:
+    """Full case folding, so that ``Straße`` equals ``STRASSE`` but dotless ``ı`` stays apart from ``i``.
+
+    The second replacement also stands between the two conversions, which the optimizer
+    would otherwise merge into one.
+    """
+    return F.lower(F.translate(F.upper(F.translate(name, "ı", "\ue000")), "\ue000", "ı"))
+
+
 def validate_candidates(data: ElectionData) -> DataFrame:
     """Candidates whose name is missing, shared (ignoring case) within the election, or too long."""
     cands = (data.candidates.select(KEY, "candidate_id", clean_name("name").alias("name"))
              .dropDuplicates([KEY, "candidate_id"])
-             .withColumn("folded", F.lower(F.upper("name"))))
+             .withColumn("folded", case_folded(F.col("name"))))
     shared = (cands.where(F.length("name") > 0)
               .groupBy(KEY, "folded").agg(F.count(F.lit(1)).alias("holders"))
               .where(F.col("holders") > 1))
@@ -185,13 +194,13 @@ def smith_set(data: ElectionData) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 
-def approx_distinct_orders(data: ElectionData, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct positive-weight rankings per soc/soi election."""
-    profile = ranked_profile(data)
-    est = (profile.ballots.where(F.col("weight") > 0)
-           .groupBy(KEY).agg(F.approx_count_distinct(F.xxhash64("ranking"), rsd).alias("estimated_orders")))
-    return (profile.elections.select(KEY).join(est, KEY, "left")
-            .select(KEY, _zero("estimated_orders")))
+def approx_distinct_orders(data: ElectionData) -> DataFrame:
+    """Distinct positive-weight rankings per soc/soi election.
+
+    The count is exact: partial aggregates merge equal rankings before the shuffle, so it
+    costs about as much as a sketch, whose hash collisions would show in small elections.
+    """
+    return profile_summary(data).select(KEY, F.col("distinct_orders").alias("estimated_orders"))
 
 
 def approx_median_position(data: ElectionData) -> DataFrame:

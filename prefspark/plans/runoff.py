@@ -9,6 +9,10 @@ aggregate over the orders. No election is ever gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,138 +124,115 @@ def _strongly_connected(edges: DataFrame, cands: DataFrame) -> DataFrame:
     return full[0].join(full[1], KEY)
 
 
-def _mm_update(model_o: DataFrame, strength: DataFrame, small: bool, tuning: JoinTuning) -> DataFrame:
-    """One minorise-maximise pass: (key, candidate_id, s, wins) -> the same, normalised to sum 1.
-
-    Every sum is of positive terms: the strength left at a stage is the strength
-    outside the ranking plus a suffix sum of the listed strengths, and each order
-    adds weight * C[stage] for every declared candidate directly. Differences of
-    large sums would cancel catastrophically when strengths are far apart.
-    """
-    gmap = strength.groupBy(KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("candidate_id", "s"))).alias("g"))
-    o = (model_o.join(F.broadcast(gmap), KEY) if small
-         else join_dimension(model_o, gmap, KEY, "inner", tuning))
-    m = F.size("ranking")
-    gam = F.transform("ranking", lambda x: F.element_at(F.col("g"), x))
-    outside = F.aggregate(F.filter(F.map_entries("g"), lambda e: ~F.array_contains(F.col("ranking"), e["key"])),
-                          F.lit(0.0), lambda a, e: a + e["value"])
-    stages = F.sequence(F.lit(1), m)
-    left = F.transform(stages, lambda i: F.col("outside") + F.aggregate(
-        F.slice(F.col("gam"), i, m - i + 1), F.lit(0.0), lambda a, x: a + x))
-    cum = F.transform(stages, lambda i: F.aggregate(
-        F.slice(F.col("left"), 1, i), F.lit(0.0), lambda a, x: a + 1.0 / x))
-    # a candidate stays in the race up to its own position when listed, else to the last stage
-    stage_of = lambda j: F.least(F.coalesce(F.nullif(F.array_position(F.col("ranking"), j), F.lit(0)), m), m)
-    per_candidate = F.transform(F.map_keys("g"), lambda j: F.struct(
-        j.alias("candidate_id"), (F.col("weight") * F.element_at(F.col("cum"), stage_of(j).cast("int"))).alias("d")))
-    staged = (o.withColumn("gam", gam).withColumn("outside", outside)
-              .withColumn("left", left).withColumn("cum", cum))
-    den = (staged.select(KEY, F.inline(per_candidate))
-           .groupBy(KEY, "candidate_id").agg(F.sum("d").alias("den")))
-    # log-likelihood of the input point, per election (each stage: log s(chosen) - log s(left))
-    stage_ll = F.aggregate(stages, F.lit(0.0), lambda a, i: a + F.log(F.element_at(F.col("gam"), i))
-                           - F.log(F.element_at(F.col("left"), i)))
-    ll = staged.groupBy(KEY).agg(F.sum(F.col("weight") * stage_ll).alias("ll"))
-    upd = strength.join(den, [KEY, "candidate_id"]).withColumn("raw", F.col("wins") / F.col("den"))
-    norm = upd.groupBy(KEY).agg(F.sum("raw").alias("z"))
-    return (upd.join(norm, KEY).join(ll, KEY)
-            .select(KEY, "candidate_id", (F.col("raw") / F.col("z")).alias("s"), "wins", "ll"))
+PARTIAL = "election_id long, ll double, gradient array<double>, curvature array<double>"
+STATE = ("election_id long, theta array<double>, trial array<double>, step array<double>, ll double, slope double, "
+         "share double, done boolean")
 
 
-def _extrapolate(s0: DataFrame, s1: DataFrame, s2: DataFrame) -> DataFrame:
-    """SQUAREM step in log-strength space from three successive MM iterates, per election.
+def _likelihood_sums(frames):
+    """Log-likelihood of the trial points with gradient and Hessian, summed per batch and election.
 
-    With r = t1 - t0 and v = t2 - 2 t1 + t0 (t = log s), the step is
-    t0 - 2 a r + a^2 v with a = min(-|r| / |v|, -1). An election whose step is not
-    finite (or whose iterates stopped moving) keeps the plain MM iterate s2.
+    Each stage's total strength is a sum over the candidates left, never a difference,
+    so that strengths far apart keep their precision.
     """
-    cols = [KEY, "candidate_id"]
-    t = (s0.select(*cols, F.log("s").alias("t0"), "wins")
-         .join(s1.select(*cols, F.log("s").alias("t1")), cols)
-         .join(s2.select(*cols, "s", F.log("s").alias("t2")), cols)
-         .withColumn("r", F.col("t1") - F.col("t0"))
-         .withColumn("v", F.col("t2") - 2 * F.col("t1") + F.col("t0")))
-    norms = t.groupBy(KEY).agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("nr"),
-                               F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("nv"))
-    a = F.least(-F.col("nr") / F.col("nv"), F.lit(-1.0))
-    step = (t.join(norms, KEY)
-            .withColumn("tn", F.when(F.col("nv") > 0, F.col("t0") - 2 * a * F.col("r") + a * a * F.col("v"))))
-    finite = F.col("tn").isNotNull() & ~F.isnan("tn") & ~F.col("tn").isin(float("inf"), float("-inf"))
-    top = step.groupBy(KEY).agg(F.max("tn").alias("tmax"),
-                                F.sum(F.when(finite, 0).otherwise(1)).alias("bad"))
-    # any positive point is a valid start for an MM pass; bounding the extrapolated spread
-    # keeps the next pass finite (later MM passes may still move further)
-    e = step.join(top, KEY).withColumn("u", F.exp(F.greatest(F.col("tn") - F.col("tmax"), F.lit(-200.0))))
-    z = e.groupBy(KEY).agg(F.sum("u").alias("z"))
-    return (e.join(z, KEY)
-            .select(*cols, F.when(F.col("bad") == 0, F.col("u") / F.col("z")).otherwise(F.col("s")).alias("s"),
-                    "wins"))
-
-
-def plackett_luce(data: ElectionData, max_cycles: int = 100, tol: float = 1e-12,
-                  tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
-    """Maximum-likelihood Plackett-Luce strengths (summing to 1) by accelerated MM updates.
-
-    A ballot c1..ck contributes, at each stage i, the choice of c_i among the
-    declared candidates not yet chosen. The last choice of a complete ranking
-    is forced (one candidate left) and carries no information, so a ranking
-    has min(k, n - 1) stages. With C_i the running sum of 1 / (total strength
-    left at stage i), the MM update is
-
-        s_j <- wins_j / (sum over orders of weight * C_{last stage j is left at}),
-
-    where wins_j is the weight of stages won by j, and j is left up to its own
-    position when listed within the stages, otherwise up to the last stage.
-    Plain MM converges linearly and very slowly when weights are extreme, so
-    each cycle takes two MM passes, extrapolates per election (SQUAREM) and
-    takes one more MM pass from the extrapolated point, keeping it only when the
-    likelihood there is no lower than at the cycle's start.
-
-    Elections whose maximum is not attained (support graph not strongly
-    connected) get nulls; a single declared candidate gets strength 1.
-
-    Every pass reads the weighted distinct orders in place: the per-election
-    strength map is joined to them (broadcast when small) and only
-    per-candidate partial sums are shuffled. Every iterate is checkpointed, so
-    plans stay the same size (caching alone would keep the whole cycle's plan).
+    for frame in frames:
+        out = []
+        for election, rows in frame.groupby(KEY):
+            theta = np.array(rows["trial"].iloc[0])
+            theta = theta - theta.max()
+            strength, n = np.exp(theta), len(theta)
+            ll, gradient, curvature = 0.0, np.zeros(n), np.zeros((n, n))
+            for at in range(0, len(rows), 5000):
+                part = rows.iloc[at: at + 5000]
+                weights, sizes = part["weight"].to_numpy(float), part["places"].map(len).to_numpy()
+                chosen = np.full((len(part), sizes.max()), -1)
+                chosen[np.arange(chosen.shape[1]) < sizes[:, None]] = np.concatenate(part["places"].tolist())
+                left = np.ones((len(part), n))
+                for k in range(chosen.shape[1]):
+                    on = np.flatnonzero(chosen[:, k] >= 0)
+                    weight, choice = weights[on], chosen[on, k]
+                    total = left[on] @ strength
+                    chance = left[on] * strength / total[:, None]
+                    ll += weight @ (theta[choice] - np.log(total))
+                    gradient += np.bincount(choice, weight, n) - weight @ chance
+                    curvature += (chance * weight[:, None]).T @ chance - np.diag(weight @ chance)
+                    left[on, choice] = 0
+            out.append((election, ll, gradient, curvature.ravel()))
+        yield pd.DataFrame(out, columns=[KEY, "ll", "gradient", "curvature"])
+
+
+def _newton_step(rows: pd.DataFrame) -> pd.DataFrame:
+    """One election's next trial point from the sums at its last one.
+
+    A trial that lowers the likelihood halves the step. Otherwise it becomes the new point
+    and a full Newton step follows. The fit is done when that step is below 1e-9, or when
+    steps stop shrinking at the limit of double precision.
+    """
+    old = rows.iloc[0]
+    ll, theta, trial, step = rows["ll"].sum(), *(np.array(old[c]) for c in ("theta", "trial", "step"))
+    slack = 1e-13 * abs(ll)
+    if not ll >= old["old_ll"] + 1e-4 * old["share"] * old["slope"] - slack and old["share"] > 1e-9:
+        share = old["share"] / 2
+        return pd.DataFrame([(old[KEY], theta, theta + share * step, step, old["old_ll"], old["slope"], share, False)])
+    gradient, n = np.sum(rows["gradient"].tolist(), axis=0), len(trial)
+    curvature = np.sum(rows["curvature"].tolist(), axis=0).reshape(n, n)
+    free = np.arange(n) != trial.argmax()  # strengths have no scale, so the largest stays
+    scale = 1 / np.sqrt(np.maximum(-np.diag(curvature)[free], 1e-300))
+    new = np.zeros(n)
+    new[free] = scale * np.linalg.lstsq(-curvature[np.ix_(free, free)] * scale * scale[:, None],
+                                        gradient[free] * scale, rcond=None)[0]
+    size, before, slope = np.abs(new).max(), np.abs(step).max(), gradient @ new
+    done = size < 1e-9 or (0 < before <= 2 * size and slope <= slack)
+    return pd.DataFrame([(old[KEY], trial, trial + new, new, ll, slope, 1.0, done)])
+
+
+def plackett_luce(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
+    """Maximum-likelihood Plackett-Luce strengths (summing to 1) by Newton's method.
+
+    A ballot c1..ck contributes, at each stage i, the choice of c_i among the declared
+    candidates not yet chosen. The last choice of a complete ranking is forced and carries
+    no information, so a ranking has min(k, n - 1) stages. The likelihood is concave in
+    the log-strengths, and each election's passes go on until its maximum is reached.
+
+    Elections whose maximum is not attained (support graph not strongly connected) get
+    nulls; a single declared candidate gets strength 1.
+
+    A pass joins each unfinished election's trial point to its weighted distinct orders
+    and shuffles one sum per task and election. The points are checkpointed each time.
     """
     profile = ranked_profile(data)
     orders = weighted_orders(profile)
     cands = materialize(profile.candidates.select(KEY, "candidate_id"))
     edges = P.pairwise_support(Profile(KEY, profile.candidates,
                                        profile.ballots.where(F.col("weight") > 0), profile.elections))
-    n = cands.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    fit = materialize(_strongly_connected(edges, cands).join(n.where("n > 1"), KEY))
-    model_o = materialize(
+    listed = cands.groupBy(KEY).agg(F.array_sort(F.collect_list("candidate_id")).alias("ids"))
+    fit = materialize(_strongly_connected(edges, cands).join(listed.where(F.size("ids") > 1), KEY))
+    stages = F.slice("ranking", 1, F.least(F.size("ranking"), F.size("ids") - 1))
+    places = materialize(
         join_dimension(orders.where(F.size("ranking") > 0), fit, KEY, "inner", tuning)
-        .select(KEY, "weight", F.slice("ranking", 1, F.least(F.size("ranking"), F.col("n") - 1)).alias("ranking")))
-    wins = (model_o.select(KEY, "weight", F.explode("ranking").alias("candidate_id"))
-            .groupBy(KEY, "candidate_id").agg(F.sum("weight").alias("wins")))
-    strength = materialize(cands.join(fit, KEY).join(wins, [KEY, "candidate_id"])
-                           .select(KEY, "candidate_id", (1.0 / F.col("n")).alias("s"), "wins"))
-    # one strength map per fitted election: broadcast when the election count allows
-    small = fits_broadcast(fit, tuning.broadcast_rows)
-    for _ in range(max_cycles):
-        s1 = materialize(_mm_update(model_o, strength, small, tuning))
-        s2 = materialize(_mm_update(model_o, s1.drop("ll"), small, tuning))
-        # s1 carries ll(s0) and the pass from the extrapolated point x carries ll(x). As in
-        # SQUAREM, x is kept only when ll(x) is not below ll(s0) by more than rounding (a
-        # relative 1e-12); otherwise the plain MM iterate s2 is.
-        x = _extrapolate(strength, s1, s2)
-        s3 = _mm_update(model_o, x, small, tuning)
-        keep = ~F.isnan("ll") & (F.col("ll") >= F.col("ll_s0") - F.lit(1e-12) * F.abs(F.col("ll_s0")))
-        nxt = materialize(
-            s3.join(s2.select(KEY, "candidate_id", F.col("s").alias("s2")), [KEY, "candidate_id"])
-            .join(s1.select(KEY, "candidate_id", F.col("ll").alias("ll_s0")), [KEY, "candidate_id"])
-            .join(strength.select(KEY, "candidate_id", F.col("s").alias("s0")), [KEY, "candidate_id"])
-            .select(KEY, "candidate_id", F.when(keep, F.col("s")).otherwise(F.col("s2")).alias("s"), "wins",
-                    "s0"))
-        change = nxt.agg(F.max(F.abs(F.col("s") - F.col("s0")))).first()[0]
-        strength = nxt.drop("s0")
-        if change is None or change < tol:
-            break
-    single = n.where("n = 1").select(KEY)
-    return (cands.join(strength.select(KEY, "candidate_id", "s"), [KEY, "candidate_id"], "left")
-            .join(single.withColumn("_one", F.lit(1.0)), KEY, "left")
-            .select(KEY, "candidate_id", F.coalesce("s", "_one").alias("strength")))
+        .select(KEY, "weight", "ids", stages.alias("stages"))
+        .select(KEY, "weight", F.transform("stages", lambda c: (F.array_position("ids", c) - 1).cast("int"))
+                .alias("places")))
+    zeros = F.transform("ids", lambda _: F.lit(0.0))
+    state = materialize(fit.select(KEY, zeros.alias("theta"), zeros.alias("trial"), zeros.alias("step"),
+                                   F.lit(float("-inf")).alias("ll"), F.lit(0.0).alias("slope"),
+                                   F.lit(1.0).alias("share"), F.lit(False).alias("done")))
+    fitted = []
+    while state.limit(1).count():
+        sums = (join_dimension(places, state.select(KEY, "trial"), KEY, "inner", tuning)
+                .mapInPandas(_likelihood_sums, PARTIAL))
+        state = materialize(sums.join(state.withColumnRenamed("ll", "old_ll"), KEY)
+                            .groupBy(KEY).applyInPandas(_newton_step, STATE))
+        fitted.append(state.where("done").select(KEY, "trial"))
+        state = state.where("not done")
+    result = fit.select(KEY, "ids").limit(0).withColumn("trial", F.array().cast("array<double>"))
+    if fitted:
+        result = fit.join(reduce(DataFrame.unionByName, fitted), KEY)
+    strength = (result.withColumn("top", F.array_max("trial"))
+                .withColumn("raw", F.transform("trial", lambda t: F.exp(t - F.col("top"))))
+                .withColumn("total", F.aggregate("raw", F.lit(0.0), lambda a, x: a + x))
+                .select(KEY, "total", F.inline(F.arrays_zip(F.col("ids").alias("candidate_id"), F.col("raw").alias("s"))))
+                .select(KEY, "candidate_id", (F.col("s") / F.col("total")).alias("s")))
+    single = listed.where(F.size("ids") == 1).select(KEY, F.lit(1.0).alias("one"))
+    return (cands.join(strength, [KEY, "candidate_id"], "left").join(single, KEY, "left")
+            .select(KEY, "candidate_id", F.coalesce("s", "one").alias("strength")))

@@ -104,14 +104,26 @@ class PreflibArchive:
         dup = (c.join(first, [KEY, "candidate_id"])
                .where(F.col("line_no") > F.col("first_line"))
                .select(KEY, "line_no", F.lit("duplicate_candidate").alias("reason")))
-        present = c.groupBy(KEY).agg(F.count(F.lit(1)).alias("present"))
-        short = (self.headers.where(F.col("format").isNotNull() & F.col("n").isNotNull())
-                 .join(present, KEY, "left")
-                 .where(F.coalesce("present", F.lit(0)) < F.col("n")))
-        expected = short.select(KEY, F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("line_no"))
-        missing = (expected.join(c.select(KEY, "line_no"), [KEY, "line_no"], "left_anti")
-                   .select(KEY, "line_no", F.lit("bad_candidate").alias("reason")))
-        return bad.unionByName(dup).unionByName(missing)
+        return bad.unionByName(dup)
+
+    @cached_property
+    def _short_files(self) -> DataFrame:
+        """file_path, n of files with fewer candidate lines than their header declares."""
+        present = self._candidate_lines.groupBy(KEY).agg(F.count(F.lit(1)).alias("present"))
+        return (self.headers.where(F.col("format").isNotNull() & F.col("n").isNotNull())
+                .join(present, KEY, "left").where(F.coalesce("present", F.lit(0)) < F.col("n")).select(KEY, "n"))
+
+    def _missing_candidates(self, chunk: int = 100_000) -> DataFrame:
+        """The declared candidate lines that a file does not have, listed chunk by chunk."""
+        far = F.sequence(F.lit(0).cast("long"), F.floor(F.col("n") / (chunk * chunk)))
+        starts = (self._short_files.select(KEY, "n", F.explode(far).alias("block"))
+                 .select(KEY, "n", (F.col("block") * (chunk * chunk) + 1).alias("from"))
+                 .where(F.col("from") <= F.col("n"))
+                 .select(KEY, "n", F.explode(F.sequence("from", F.least("n", F.col("from") + (chunk * chunk - 1)),
+                                                        F.lit(chunk).cast("long"))).alias("from")))
+        expected = starts.select(KEY, F.explode(F.sequence("from", F.least("n", F.col("from") + (chunk - 1)))).alias("line_no"))
+        return (expected.join(self._candidate_lines.select(KEY, "line_no"), [KEY, "line_no"], "left_anti")
+                .select(KEY, "line_no", F.lit("bad_candidate").alias("reason")))
 
     @cached_property
     def _declared(self) -> DataFrame:
@@ -142,6 +154,10 @@ class PreflibArchive:
     @cached_property
     def problems(self) -> DataFrame:
         """Every failing line: file_path, line_no, reason (first reason that applies)."""
+        return self._present_problems.unionByName(self._missing_candidates())
+
+    @cached_property
+    def _present_problems(self) -> DataFrame:
         h = self.headers
         ext = h.where(F.col("format").isNull()).select(KEY, F.lit(0).cast("long").alias("line_no"),
                                                        F.lit("bad_extension").alias("reason"))
@@ -153,7 +169,7 @@ class PreflibArchive:
     @cached_property
     def valid_files(self) -> DataFrame:
         """file_path, format, n of every file without problems."""
-        bad = self.problems.select(KEY).distinct()
+        bad = self._present_problems.select(KEY).union(self._short_files.select(KEY)).distinct()
         return materialize(self.headers.where(F.col("format").isNotNull() & F.col("n").isNotNull())
                            .join(bad, KEY, "left_anti"))
 

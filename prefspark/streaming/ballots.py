@@ -25,16 +25,22 @@ from ..sources.tables import ElectionData
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def ballot_stream(spark: SparkSession, ballots_path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """The ballots table read as a stream, file by file in arrival order.
+def ballot_stream(spark: SparkSession, ballots_path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ballots table read as a stream of files.
 
-    ``ballots_path`` is a folder of arriving Parquet files, or ``folder/pattern``
-    where the last part is a file-name glob selecting the ballot files in it.
+    ``ballots_path`` is a folder of arriving Parquet files, one file, or ``folder/pattern``
+    where the last part is a file-name glob selecting the ballot files in it. A batch takes
+    all files that have arrived unless ``max_files_per_trigger`` says less.
     """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ballots_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(ballots_path)
     folder, _, pattern = ballots_path.rstrip("/").rpartition("/")
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", pattern))
-    return reader.parquet(folder)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def judged_stream(stream: DataFrame, data: ElectionData) -> DataFrame:
