@@ -106,6 +106,10 @@ def fit(texts: list[str], labels: np.ndarray, sizes: tuple[int, ...] = (4, 5), b
     order = random.permutation(len(texts))
     labels, batches = labels[order], []
     for rows, parts in chunks([texts[k] for k in order], size=60_000):
+        batches.append((parts, labels[rows]))
+
+    def features(parts: list[str]) -> tuple[np.ndarray, ...]:
+        """Used buckets, each n-gram's place among them, its passage, and each passage's text."""
         grams = Grams.of(parts, bits)
         starts, text = passages(grams, words)
         where = np.zeros(len(grams.letters), dtype=np.int32)
@@ -113,7 +117,7 @@ def fit(texts: list[str], labels: np.ndarray, sizes: tuple[int, ...] = (4, 5), b
         where = np.cumsum(where, dtype=np.int32)
         found = [(b[ok := b < n_buckets], where[ok]) for b in map(grams.buckets, sizes)]
         used, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        batches.append((used, at.astype(np.int32), np.concatenate([f[1] for f in found]), labels[rows[text]]))
+        return used, at, np.concatenate([f[1] for f in found]), text
 
     squares = [np.full_like(x, patience) for x in (embeddings, output, bias)]
 
@@ -123,7 +127,8 @@ def fit(texts: list[str], labels: np.ndarray, sizes: tuple[int, ...] = (4, 5), b
 
     for epoch in range(epochs):
         for k in random.permutation(len(batches)):
-            used, at, passage, target = batches[k]
+            used, at, passage, text = features(batches[k][0])  # anew each time, to keep the driver small
+            target = batches[k][1][text]
             size = np.maximum(1, np.bincount(passage, minlength=len(target)))
             own = embeddings[used]
             mean = np.stack([np.bincount(passage, own[at, d], len(target)) for d in range(dimension)], 1) / size[:, None]
