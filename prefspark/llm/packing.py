@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from .common import arrow_rows
-from .tokens import WordTokenizer, packed
+from .tokens import packed, word_tokenizer
 
 
 class BestFit:
@@ -79,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                          StructField("offset", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_path), packed([end_id])
+        tokenizer, end = word_tokenizer(tokenizer_path), packed([end_id])
         fit, first = BestFit(capacity, open_limit), TaskContext.get().partitionId() << 40
         id_type, waiting, held = None, [], 0
 

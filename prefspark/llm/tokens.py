@@ -9,6 +9,7 @@ go through the tokenizer as they are, since its Unicode rules may reach across w
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -58,3 +59,9 @@ class WordTokenizer:
 
     def _whole(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, loaded once per Python worker, with the words of its earlier tasks."""
+    return WordTokenizer(path)
