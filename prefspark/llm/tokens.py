@@ -9,9 +9,9 @@ go through the tokenizer as they are, since its Unicode rules may reach across w
 from __future__ import annotations
 
 import re
+import struct
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from .common import Memo
@@ -29,7 +29,7 @@ def byte_alphabet() -> dict[int, str]:
 
 
 def packed(ids) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokenizer:
@@ -38,15 +38,18 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.alphabet = self.tokenizer.model, byte_alphabet()
-        self.words = Memo(self._word)
-        self.chunks = Memo(self._chunk)
-
-    def _word(self, word: str) -> bytes:
-        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))
-        return packed([t.id for t in tokens])
+        self.chunks = Memo(self._chunk, size=500_000)
 
     def _chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, WORDS.findall(chunk)))
+        """Ids of a text without blanks: of one word, or of its words one after the other."""
+        if not chunk.isalpha():
+            words = WORDS.findall(chunk)
+            if len(words) != 1:
+                return b"".join(map(self.chunks.__getitem__, words))
+            chunk = words[0]
+        if not (chunk.isascii() and chunk.isprintable()):
+            chunk = chunk.encode().decode("latin-1").translate(self.alphabet)
+        return packed([t.id for t in self.model.tokenize(chunk)])
 
     def encode(self, text: str) -> bytes:
         try:
