@@ -9,9 +9,12 @@ rerun finds and replaces earlier output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import archive as A
+from .plans import comparisons as C
 from .plans import elections as E
 from .plans import reports as Rp
 from .plans import runoff as R
@@ -19,6 +22,7 @@ from .plans import writers as Wr
 from .session import job_folder
 from .sources.preflib import PreflibArchive
 from .sources.tables import ElectionData, read_preflib_lines
+from .sources.text_files import read_ballot_folder
 from .streaming import ballots as S
 
 
@@ -323,8 +327,9 @@ def ingest_preflib_files(spark, folder):
 
 
 def export_preflib_files(spark, folder):
-    """Render soc/soi elections as legacy text files (written) and return their lines."""
-    return Wr.write_export(_data(spark, folder), job_folder(spark, "export_preflib_files", folder))
+    """Write soc/soi elections as text files, each run to a folder of its own, and return their lines."""
+    return Wr.write_export(_data(spark, folder),
+                           f"{job_folder(spark, 'export_preflib_files', folder)}/{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- streaming
@@ -368,3 +373,31 @@ def instant_runoff(spark, folder):
 def plackett_luce_strengths(spark, folder):
     """Maximum-likelihood Plackett-Luce strengths of every soc/soi election."""
     return R.plackett_luce(_data(spark, folder))
+
+
+def irv_transfer_table(spark, folder):
+    """Votes of every remaining candidate in each instant-runoff round."""
+    return R.irv_transfer_table(_data(spark, folder))
+
+
+# ---------------------------------------------------------------- comparing rules
+
+def schulze_winner(spark, folder):
+    return C.schulze_winner(_data(spark, folder))
+
+
+def rule_agreement(spark, folder):
+    """How often each two voting rules elect the same candidate."""
+    return C.rule_agreement(_data(spark, folder))
+
+
+# ---------------------------------------------------------------- text files on disk
+
+def score_ballot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Winner of every valid ballot text file below ``folder`` under each rule.
+
+    Invalid files are skipped; their failing lines are listed in a log table.
+    """
+    archive = PreflibArchive(read_ballot_folder(spark, folder))
+    A.skipped_files(archive).write.mode("overwrite").parquet(f"{job_folder(spark, 'score_ballot_folder', folder)}/skipped")
+    return A.winners_all_rules(archive)

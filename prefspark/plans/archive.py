@@ -14,8 +14,10 @@ from ..operators import graph as G
 from ..operators import pairwise as P
 from ..operators import positional as R
 from ..operators import winners as W
+from ..operators.joins import join_dimension
 from ..operators.profile import Profile
 from ..sources.preflib import KEY, PreflibArchive
+from .elections import SupportGraph, rule_winners
 
 RULES = ("borda", "copeland", "net_support", "simpson")
 
@@ -24,13 +26,13 @@ def _files_of(archive: PreflibArchive, fmt: str) -> DataFrame:
     return archive.valid_files.where(F.col("format") == fmt)
 
 
-def file_profile(archive: PreflibArchive, fmt: str) -> Profile:
-    """Profile of the valid ``.soc`` or ``.soi`` files: candidates, ballots with distinct ids."""
-    files = _files_of(archive, fmt)
+def file_profile(archive: PreflibArchive, *formats: str) -> Profile:
+    """Profile of the valid ``.soc`` and/or ``.soi`` files: candidates, ballots with distinct ids."""
+    files = archive.valid_files.where(F.col("format").isin(*formats))
     sizes = (archive.candidates.join(files.select(KEY), KEY, "left_semi")
              .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_candidates")))
     candidates = archive.candidates.join(files.select(KEY), KEY, "left_semi")
-    ballots = (archive.ballots((fmt,)).join(sizes, KEY)
+    ballots = (join_dimension(archive.ballots(formats), sizes, KEY, "inner", archive.tuning)
                .select(KEY, "ballot_id", "weight", F.array_distinct("ranking").alias("ranking"), "n_candidates"))
     return Profile(KEY, candidates, ballots, sizes)
 
@@ -82,6 +84,14 @@ def elect(archive: PreflibArchive, fmt: str, rule: str) -> DataFrame:
     return W.top_candidate(file_scores(archive, fmt, rule), KEY).select(KEY, "candidate_id", "name", "score")
 
 
+def winners_all_rules(archive: PreflibArchive) -> DataFrame:
+    """Winner of every valid file under each rule; pairwise files have only the graph rules."""
+    profile = file_profile(archive, COMPLETE, INCOMPLETE)
+    edges = P.pairwise_support(profile).select(KEY, "src", "dst", "weight").unionByName(read_pwg(archive))
+    sizes = archive.candidates.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_candidates"))
+    return rule_winners(profile, SupportGraph(archive.candidates, edges, sizes))
+
+
 def skipped_files(archive: PreflibArchive, fmt: str | None = None) -> DataFrame:
     """Failing lines of invalid files (optionally of one extension), for the skip log."""
     p = archive.problems

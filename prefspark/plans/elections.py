@@ -232,18 +232,22 @@ def winners_all_rules(data: ElectionData) -> DataFrame:
     """Winner of every election under each rule: plurality, borda, anti_plurality, net_support,
     copeland and simpson. Ballot rules cover soc and soi elections; graph rules all elections.
     """
-    profile = ranked_profile(data)
+    return rule_winners(ranked_profile(data), support_graph(data))
+
+
+def rule_winners(profile: Profile, g: SupportGraph) -> DataFrame:
+    """Winners under the three ballot rules of ``profile`` and the three graph rules of ``g``."""
+    key = profile.key
     tallies = R.positional_tallies(profile)
     parts = []
     for rule in ("plurality", "borda", "anti_plurality"):
-        scores = R.attach_scores(profile.candidates, tallies, KEY, R.RULE_COLUMNS[rule])
-        parts.append(W.top_candidate(scores, KEY).withColumn("rule", F.lit(rule)))
-    g = support_graph(data)
-    for rule, scores in (("net_support", G.net_support(g.candidates, g.edges, KEY)),
-                         ("copeland", G.copeland(g.candidates, g.edges, KEY)),
-                         ("simpson", G.simpson(g.candidates, g.edges, g.sizes, KEY))):
-        parts.append(W.top_candidate(scores, KEY).withColumn("rule", F.lit(rule)))
+        scores = R.attach_scores(profile.candidates, tallies, key, R.RULE_COLUMNS[rule])
+        parts.append(W.top_candidate(scores, key).withColumn("rule", F.lit(rule)))
+    for rule, scores in (("net_support", G.net_support(g.candidates, g.edges, key)),
+                         ("copeland", G.copeland(g.candidates, g.edges, key)),
+                         ("simpson", G.simpson(g.candidates, g.edges, g.sizes, key))):
+        parts.append(W.top_candidate(scores, key).withColumn("rule", F.lit(rule)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(KEY, "rule", "candidate_id", "name", "score")
+    return out.select(key, "rule", "candidate_id", "name", "score")

@@ -170,26 +170,17 @@ def condorcet_loser(data: ElectionData) -> DataFrame:
 def smith_set(data: ElectionData) -> DataFrame:
     """Smallest non-empty set of candidates that each beat every outsider by margin.
 
-    Members of a dominant set all have strictly higher Copeland scores than
-    outsiders, so dominant sets are prefixes of the Copeland order. For each
-    candidate b, f(b) is the earliest rank of an opponent that does not beat it;
-    the prefix of length m is dominant exactly when every candidate after it has
-    f > m, which a suffix minimum over the order answers for all m at once.
+    Its members have the highest Copeland scores. Wins and losses among the first ``m``
+    candidates cancel out, so their scores add up to ``m * (n - m)`` exactly when each of
+    them beats every candidate after them. The smallest such ``m`` is the set's size.
     """
     order = Window.partitionBy(KEY).orderBy(F.desc("score"), F.asc("candidate_id"))
-    ranked = (_copeland_with_sizes(data).withColumn("r", F.row_number().over(order))
-              .select(KEY, "candidate_id", "r", "n_candidates"))
-    h2h = head_to_head_matrix(data).where(F.col("margin") <= 0)
-    f = (h2h.join(ranked.select(KEY, F.col("candidate_id").alias("a"), F.col("r").alias("ra")), [KEY, "a"])
-         .groupBy(KEY, F.col("b").alias("candidate_id")).agg(F.min("ra").alias("f")))
-    after = Window.partitionBy(KEY).orderBy("r").rowsBetween(1, Window.unboundedFollowing)
-    checked = (ranked.join(f, [KEY, "candidate_id"], "left")
-               .withColumn("f", F.coalesce("f", F.col("n_candidates") + 1))
-               .withColumn("suffix_min", F.min("f").over(after))
-               .withColumn("dominant", F.col("suffix_min").isNull() | (F.col("suffix_min") > F.col("r"))))
-    size = checked.where("dominant").groupBy(KEY).agg(F.min("r").alias("set_size"))
-    return (ranked.join(size, KEY).where(F.col("r") <= F.col("set_size"))
-            .select(KEY, "candidate_id", F.col("set_size").cast("long")))
+    m, n = F.col("m"), F.col("n_candidates")
+    ranked = (_copeland_with_sizes(data).withColumn("m", F.row_number().over(order).cast("long"))
+              .withColumn("total", F.sum("score").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    closed = F.when(F.col("total") == m * (n - m), m)
+    return (ranked.withColumn("set_size", F.min(closed).over(Window.partitionBy(KEY)))
+            .where(m <= F.col("set_size")).select(KEY, "candidate_id", "set_size"))
 
 
 # ---------------------------------------------------------------- sketches

@@ -95,6 +95,34 @@ def instant_runoff(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> D
                     .otherwise(F.col("n") - F.col("eliminated_in") + 1).cast("int").alias("place")))
 
 
+def irv_transfer_table(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
+    """Votes of every remaining candidate in each instant-runoff round.
+
+    A ballot supports a candidate from the round after all candidates before it have left.
+    Given the elimination order, each ballot's contributions are therefore known at once,
+    and a running sum over the rounds gives the votes.
+    """
+    order = materialize(instant_runoff(data, tuning))
+    sizes = order.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    state = order.join(sizes, KEY).select(KEY, "candidate_id", "eliminated_in", "n",
+                                          F.coalesce("eliminated_in", "n").alias("left_in"))
+    exits = state.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("candidate_id", "left_in"))).alias("exits"))
+    orders = join_dimension(weighted_orders(ranked_profile(data)), exits, KEY, "inner", tuning)
+    rounds = orders.select(KEY, "ranking", "weight", F.transform("ranking", lambda c: F.col("exits")[c]).alias("left_in"))
+    spans = F.transform("ranking", lambda c, i: F.struct(
+        c.alias("candidate_id"), F.get("left_in", i).alias("until"),
+        (F.coalesce(F.array_max(F.slice("left_in", F.lit(1), i)), F.lit(0)) + 1).alias("round")))
+    gained = (rounds.select(KEY, "weight", F.inline(F.filter(spans, lambda s: s["round"] <= s["until"])))
+              .groupBy(KEY, "candidate_id", "round").agg(F.sum("weight").alias("gained")))
+    so_far = Window.partitionBy(KEY, "candidate_id").orderBy("round")
+    last = F.least("left_in", F.col("n") - 1)
+    return (state.where("n > 1")
+            .select(KEY, "candidate_id", "eliminated_in", F.explode(F.sequence(F.lit(1), last)).alias("round"))
+            .join(gained, [KEY, "candidate_id", "round"], "left")
+            .select(KEY, "round", "candidate_id", F.coalesce(F.sum("gained").over(so_far), F.lit(0)).alias("votes"),
+                    F.coalesce(F.col("round") == F.col("eliminated_in"), F.lit(False)).alias("eliminated")))
+
+
 # ---------------------------------------------------------------- Plackett-Luce
 
 def _strongly_connected(edges: DataFrame, cands: DataFrame) -> DataFrame:
