@@ -1,9 +1,10 @@
 """Secrets in texts, with the corpus-wide ownership of each value as evidence.
 
 Patterns find candidates. How many owners and repositories hold the same value then tells
-what it is: a value that many owners share was copied from some manual, while a value of
-a single owner looks live. Values leave the text only as hashes. Everything here is built-in column
-expressions, joins and aggregates.
+what it is: a value that many owners share, or that one owner has in many places, was
+copied from some manual, while a value with one owner and few places looks live. Each
+different text of an owner counts as a repository. Values leave the text only as hashes.
+Everything here is built-in column expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -50,13 +51,15 @@ def listed(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
-                 example_owners: int = 5) -> DataFrame:
+                 example_owners: int = 5, example_repositories: int = 10) -> DataFrame:
     """Secrets of every different text of ``docs``, one row each.
 
     ``text_key`` is the text's SHA-256 (see ``text_key``). ``base`` has the pattern
-    matches and ``spans`` also unnamed tokens that a single owner has. ``live`` has the
-    spans whose value fewer than ``example_owners`` owners share. Spans are ordered by
-    start, then kind. Null texts count as empty; a null owner is an owner of its own.
+    matches and ``spans`` also unnamed tokens that a single owner has in fewer than
+    ``example_repositories`` different texts. ``live`` has the spans whose value is in
+    fewer texts than that and has fewer than ``example_owners`` owners. Copies of a text
+    with the same owner count once. Spans are ordered by start, then kind. Null texts count
+    as empty; a null owner is an owner of its own.
     """
     text = F.col("text")
     kinds = [(kind, rank, *rest) for rank, (kind, rest) in enumerate(PATTERNS.items())]
@@ -67,19 +70,19 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
                        spans_of(text, TOKEN, len(kinds), TOKEN_PATTERN, 0, 20).alias("tokens"))
     apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     held = stored(rows.withColumn("tokens", F.when(F.size("tokens") > 0, apart).otherwise(F.col("tokens")))
-                  .groupBy("text_key", "owner").agg(F.count("*").alias("copies"), F.first("base").alias("base"),
-                                                    F.first("tokens").alias("tokens")), "secrets")
-    values = held.select("owner", "copies", F.explode(F.array_distinct(F.concat(
+                  .groupBy("text_key", "owner").agg(F.first("base").alias("base"), F.first("tokens").alias("tokens")), "secrets")
+    values = held.select("owner", F.explode(F.array_distinct(F.concat(
         F.transform("base", lambda s: s["value"]), F.transform("tokens", lambda s: s["value"])))).alias("value"))
-    owned = (values.groupBy("value", "owner").agg(F.sum("copies").alias("repositories"))
+    owned = (values.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     texts = held.groupBy("text_key").agg(F.first("base").alias("base"), F.first("tokens").alias("tokens"))
+    few = F.col("repositories") < example_repositories
     judged = (texts.select("text_key", F.explode(F.concat("base", "tokens")).alias("span"))
               .withColumn("value", F.col("span.value")).join(owned, "value")
-              .where((F.col("span.kind") != TOKEN) | (F.col("owners") == 1))
+              .where((F.col("span.kind") != TOKEN) | ((F.col("owners") == 1) & few))
               .groupBy("text_key").agg(
                   F.array_sort(F.collect_list("span")).alias("spans"),
-                  F.array_sort(F.collect_list(F.when(F.col("owners") < example_owners, F.col("span")))).alias("live")))
+                  F.array_sort(F.collect_list(F.when((F.col("owners") < example_owners) & few, F.col("span")))).alias("live")))
     none = F.array().cast(SPANS)
     return (texts.select("text_key", "base").join(judged, "text_key", "left")
             .select("text_key", "base", F.coalesce("spans", none).alias("spans"), F.coalesce("live", none).alias("live")))
@@ -90,9 +93,9 @@ def text_key(text: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source", example_owners: int = 5,
-                   mark: str = "[secret]") -> DataFrame:
+                   mark: str = "[secret]", example_repositories: int = 10) -> DataFrame:
     """``docs`` with live-looking secrets replaced by ``mark``; widely copied examples stay."""
-    live = (find_secrets(docs, text_col, owner_col, example_owners).where(F.size("live") > 0)
+    live = (find_secrets(docs, text_col, owner_col, example_owners, example_repositories).where(F.size("live") > 0)
             .select(F.col("text_key").alias("__key"), F.col("live").alias("__live")))
     text = F.col(text_col)
 
