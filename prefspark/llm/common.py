@@ -23,6 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """``df``, written once, with a number in ``name`` that no two rows share.
+
+    Rows may lack an id or have the same one; this number tells them apart. It is
+    written with the rows, so every later read finds the same one.
+    """
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

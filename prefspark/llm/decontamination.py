@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import stored, with_row_key
 
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
@@ -114,7 +114,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                        "best.n_words", "best.similarity")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Rows of ``docs`` without a benchmark passage; rows without an id stay."""
-    found = find_benchmark_passages(docs, benchmark, id_col, **options).select(id_col).distinct()
-    return docs.join(small(stored(found, "contaminated")), id_col, "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Rows of ``docs`` without a benchmark passage. Each row is judged by itself, whatever its id."""
+    rows = with_row_key(docs)
+    found = find_benchmark_passages(rows, benchmark, "row_key", **options).select("row_key").distinct()
+    return rows.join(small(stored(found, "contaminated")), "row_key", "left_anti").select(*docs.columns)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import stored, with_row_key
 from .components import connected_components
 
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)  # byte x bit
@@ -122,11 +122,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                            distance: int = 3) -> DataFrame:
-    """Rows of ``docs`` without near-duplicates: the row with the smallest id of each group stays.
+    """Rows of ``docs`` without near-duplicates: one row of each group stays.
 
-    Ids name rows, so rows with equal ids stay or go together. Rows without an id stay.
+    It is the one with the smallest id. Of rows with equal ids one stays, and a row
+    without an id only if its whole group has none.
     """
-    keep = (near_duplicates(docs, id_col, text_col, words, distance).where(F.col(id_col) == F.col("component"))
-            .select(F.col("component").alias("__kept")).distinct())
-    identified = docs.where(F.col(id_col).isNotNull()).join(keep, F.col(id_col) == F.col("__kept"), "left_semi")
-    return identified.unionByName(docs.where(F.col(id_col).isNull()))
+    rows = with_row_key(docs)
+    name = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_key")
+    found = near_duplicates(rows.select(name.alias("name"), F.col(text_col).alias("text")), "name", "text", words, distance)
+    keep = found.where("name.row_key = component.row_key").select("name.row_key")
+    return rows.join(keep, "row_key", "left_semi").select(*docs.columns)
