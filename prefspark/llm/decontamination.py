@@ -5,7 +5,7 @@ share a shingle with an item of their size can be similar, so only those get a S
 fingerprint. Fingerprints are cut into eight blocks of eight bits. Two fingerprints within
 23 bits have a block that differs in two bits at most, and the index lists items under all
 such blocks, so it misses no pair within that radius. Survivors are verified by their
-weighted shingles. Everything here is built-in column expressions, joins and aggregates.
+weighted shingles. Items shorter than a shingle have to occur word for word. Everything here is built-in column expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -71,6 +71,22 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def short_passages(texts: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame:
+    """(id, item, start, n_words, similarity) where ``items`` of ``sizes`` words occur as they are in ``texts``."""
+    words = F.col("words")
+
+    def runs(n: int) -> Column:
+        found = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0))), lambda k: F.struct(
+            k.alias("start"), F.lit(n).alias("n_words"), F.xxhash64(F.slice(words, k + 1, n)).alias("hash")))
+        return F.when(F.size(words) >= n, found)
+
+    marks = items.where(F.col("n_words").isin(sizes)).select("item", "n_words", F.col("shingles")[0].alias("hash"))
+    return (texts.select("id", F.explode(F.flatten(F.array_compact(F.array(*map(runs, sizes))))).alias("run"))
+            .select("id", "run.*").join(small(marks), ["n_words", "hash"])
+            .groupBy("id", "item").agg(F.min("start").alias("start"), F.first("n_words").alias("n_words"))
+            .select("id", "item", "start", "n_words", F.lit(1.0).alias("similarity")))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", shingle: int = 5,
                             min_similarity: float = 0.8) -> DataFrame:
@@ -78,12 +94,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     ``start`` counts words before the passage; each document and item has its most
     similar passage. Similarity is the weighted Jaccard similarity of shingles of
-    ``shingle`` words. Null, empty and wordless texts match nothing. Rows with a null id
+    ``shingle`` words; an item with fewer words matches wherever it occurs word for word,
+    so an item of one common word is found in most texts. Null, empty and wordless texts match nothing. Rows with a null id
     take no part; texts that share an id are searched each by itself.
     """
     items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("words"))
     items = stored(items.select("item", F.size("words").alias("n_words"), shingle_hashes(F.col("words"), shingle)
                                 .alias("shingles")).where("n_words > 0"), "items")
+    sizes = [r["n_words"] for r in items.where(F.col("n_words") < shingle).select("n_words").distinct().collect()]
+    every, items = items, items.where(F.col("n_words") >= shingle)
     places = items.select("n_words", F.posexplode("shingles").alias("offset", "hash")).distinct()
 
     # Words are a column of their own: inside an expression they would be split anew for every shingle.
@@ -110,8 +129,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
              .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("own")))
              .where(F.col("similarity") >= min_similarity))
     best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best"))
-    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.back")).alias("start"),
-                       "best.n_words", "best.similarity")
+    best = best.select("id", "item", (-F.col("best.back")).alias("start"), "best.n_words", "best.similarity")
+    if sizes:
+        best = best.union(short_passages(texts, every, sizes))
+    return best.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
