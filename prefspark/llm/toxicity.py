@@ -67,18 +67,16 @@ class ToxicityModel:
 
 def train_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          label_col: str = "toxic", clean_rows: int = 5000, toxic_rows: int = 1500,
-                         max_chars: int = 20_000,
                          **options) -> ToxicityModel:
     """Fit the model on a bounded sample: about ``clean_rows`` and ``toxic_rows`` texts.
 
-    ``max_chars`` bounds what one sampled text adds to the training set. Scoring has no
-    such bound. Rows with a null text or label teach nothing. Without both labels the
+    Each sampled text is learnt from as a whole, however long. Rows with a null text or label teach nothing. Without both labels the
     model scores every text 0. ``options`` go to ``fit``.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     rows = rows.where("text is not null and label in (0, 1)")
     picked = [bounded_sample(rows.where(F.col("label") == k), n, "id")
-              .select("label", F.substring("text", 1, max_chars).alias("text")).toPandas()
+              .select("label", "text").toPandas()
               for k, n in enumerate((clean_rows, toxic_rows))]
     sample = pd.concat(picked).sort_values(["label", "text"])  # so that a rerun fits the same model
     return fit(sample["text"].tolist(), sample["label"].to_numpy(int), **options)
