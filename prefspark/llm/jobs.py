@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .alignment import align_tokenizers
 from .common import fold, read_table
 from .decontamination import find_benchmark_passages
+from .divergence import audit_sources
 from .language import predict_languages, train_language_model
+from .mixing import mix_documents
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .repeats import remove_repeats
@@ -103,3 +106,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th embedding, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    found = align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                             tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording lies from the other sources of its language, and by which terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def curriculum(sources: DataFrame) -> DataFrame:
+    """Weight schedules of ``sources`` by name, null last: falling, level and rising, with areas 3, 1 and 2."""
+    order = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) % 3
+    shape = lambda start, end: F.array(F.lit(float(start)), F.lit(float(end)))
+    return sources.select("source", F.when(order == 1, shape(4, 2)).when(order == 2, shape(1, 1))
+                          .otherwise(shape(1, 3)).alias("weights"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A training mix of half as many words again as all documents have, none used more than twice."""
+    docs = read_table(spark, folder, "documents")
+    return mix_documents(docs, curriculum(docs.select("source").distinct()), share=1.5, most=2.0)
