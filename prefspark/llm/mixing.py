@@ -58,7 +58,7 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
 
 def mix_documents(docs: DataFrame, schedules: DataFrame, share: float = 1.0, most: float = 2.0,
                   id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                  bucket_rows: int = 50_000) -> DataFrame:
+                  bucket_rows: int = 10_000) -> DataFrame:
     """Choose how many words of each document to train on, and sort documents by their turn.
 
     ``schedules`` has one row per source: its name in ``source_col`` (null for documents
