@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,28 +117,31 @@ def source_distances(vocabulary: DataFrame, groups: DataFrame, cells: int = 4_00
     alike = (vocabulary.groupBy("lang", "counts").agg(F.count("*").alias("terms"))
              .orderBy("lang", "counts"))
 
+    def table_of(rows: pa.RecordBatch, sources: list[str]) -> np.ndarray:
+        table = np.zeros((rows.num_rows, len(sources)), dtype=np.int64)
+        row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["counts"]).to_numpy())
+        entries = rows["counts"].flatten()
+        table[row, pc.index_in(entries.field("source"), pa.array(sources)).to_numpy()] = entries.field("n").to_numpy()
+        return table
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
-        waiting: list[tuple] = []
-
-        def add() -> None:
-            lang = waiting[0][0]
-            sources, totals = facts[lang]
-            column = {source: at for at, source in enumerate(sources)}
-            table = np.zeros((len(waiting), len(sources)), dtype=np.int64)
-            for row, (_, counts, _) in zip(table, waiting):
-                for entry in counts:
-                    row[column[entry["source"]]] = entry["n"]
-            part = run_divergences(table, np.array([row[2] for row in waiting]), totals)
-            found[lang] = found.get(lang, 0) + part
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def add(lang: str) -> None:
+            tables, terms = map(np.concatenate, zip(*waiting))
+            found[lang] = found.get(lang, 0) + run_divergences(tables, terms, facts[lang][1])
             waiting.clear()
 
-        for row in arrow_rows(batches):
-            if waiting and (row[0] != waiting[0][0] or len(waiting) * len(facts[row[0]][0]) >= cells):
-                add()
-            waiting.append(row)
+        last = None
+        for batch in batches:
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                if waiting and (lang != last or sum(table.size for table, _ in waiting) >= cells):
+                    add(last)
+                last, rows = lang, batch.filter(pc.equal(batch["lang"], lang))
+                waiting.append((table_of(rows, facts[lang][0]), rows["terms"].to_numpy()))
         if waiting:
-            add()
+            add(last)
         for lang, values in found.items():
             sources = facts[lang][0]
             for source, row in zip(sources, values):
