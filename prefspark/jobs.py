@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import archive as A
+from .plans import committees as Cm
 from .plans import comparisons as C
 from .plans import elections as E
 from .plans import reports as Rp
+from .plans import robustness as Rb
 from .plans import runoff as R
 from .plans import writers as Wr
 from .session import job_folder
@@ -367,7 +369,12 @@ def streaming_turnout_windows(spark, folder):
 
 def instant_runoff(spark, folder):
     """Instant-runoff elimination round and final place of every soc/soi candidate."""
-    return R.instant_runoff(_data(spark, folder))
+    return Cm.instant_runoff(_data(spark, folder))
+
+
+def elect_committee(spark, folder):
+    """Three seats in every soc/soi election by single transferable vote."""
+    return Cm.elect_committee(_data(spark, folder))
 
 
 def plackett_luce_strengths(spark, folder):
@@ -391,6 +398,18 @@ def rule_agreement(spark, folder):
     return C.rule_agreement(_data(spark, folder))
 
 
+# ---------------------------------------------------------------- how firm results are
+
+def winner_confidence(spark, folder):
+    """Every candidate's chance to be the Borda winner if the voters were polled anew."""
+    return Rb.winner_confidence(_data(spark, folder))
+
+
+def spoiler_report(spark, folder):
+    """Losing candidates whose withdrawal would change an election's winner, under every rule."""
+    return Rb.spoiler_report(_data(spark, folder))
+
+
 # ---------------------------------------------------------------- text files on disk
 
 def score_ballot_folder(spark: SparkSession, folder: str) -> DataFrame:

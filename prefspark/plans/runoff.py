@@ -1,10 +1,8 @@
-"""Iterative rules: instant-runoff elimination and Plackett-Luce strengths.
+"""Instant-runoff transfer tables and Plackett-Luce strengths.
 
-Both run as a short driver loop of distributed rounds over every election at
-once. Ballots are first merged into weighted distinct orders (a partial
-aggregate), the per-round state is a small per-candidate table cut from the
-lineage with a reliable checkpoint, and each round is one join plus one
-aggregate over the orders. No election is ever gathered into one task.
+Ballots are first merged into weighted distinct orders. An election whose orders are few
+enough is fitted in one task; a larger one goes through distributed passes over all its
+orders, with its state checkpointed after each.
 """
 
 from __future__ import annotations
@@ -17,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import pairwise as P
-from ..operators.joins import DEFAULT_TUNING, JoinTuning, fits_broadcast, join_dimension
+from ..operators.joins import DEFAULT_TUNING, JoinTuning, join_dimension
 from ..operators.profile import Profile
 from ..session import materialize
 from ..sources.tables import ElectionData
+from .committees import instant_runoff
 from .elections import KEY, ranked_profile
 
 
@@ -32,69 +31,6 @@ def weighted_orders(profile: Profile) -> DataFrame:
 
 # ---------------------------------------------------------------- instant runoff
 
-def instant_runoff(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
-    """Elimination round and final place of every declared candidate of soc/soi elections.
-
-    Each round gives every ballot's weight to its highest-ranked remaining
-    candidate and eliminates the lowest total, ties going out largest id first.
-    All candidates with a zero total leave in consecutive rounds of one step:
-    removing a candidate nobody supports moves no weight, so the next lowest is
-    again one of them.
-
-    The state is one row per declared candidate with the round it left in. Each
-    round reads the previous state from a checkpoint, so every round's plan has
-    the same size; the weighted orders never move: the per-election list of
-    eliminated candidates is joined to them (broadcast when small) and only the
-    partial per-candidate totals are shuffled.
-    """
-    profile = ranked_profile(data)
-    orders = materialize(weighted_orders(profile).where(F.size("ranking") > 0))
-    state = materialize(profile.candidates.select(
-        KEY, "candidate_id", F.lit(None).cast("int").alias("eliminated_in")))
-    small = fits_broadcast(profile.elections, tuning.broadcast_rows)
-    done = 0
-    while True:
-        gone_id = F.when(F.col("eliminated_in").isNotNull(), F.col("candidate_id"))
-        running = (state.groupBy(KEY)
-                   .agg(F.count(F.when(F.col("eliminated_in").isNull(), 1)).alias("n_rem"),
-                        F.count("eliminated_in").alias("n_gone"),
-                        F.collect_list(gone_id).alias("gone"))
-                   .where(F.col("n_rem") > 1))
-        gone = running.select(KEY, "gone")
-        live = (orders.join(F.broadcast(gone), KEY) if small
-                else join_dimension(orders, gone, KEY, "inner", tuning))
-        top = F.try_element_at(F.filter("ranking", lambda x: ~F.array_contains(F.col("gone"), x)), F.lit(1))
-        tallies = (live.select(KEY, top.alias("candidate_id"), "weight").where(F.col("candidate_id").isNotNull())
-                   .groupBy(KEY, "candidate_id").agg(F.sum("weight").alias("total")))
-        totals = (state.where(F.col("eliminated_in").isNull()).drop("eliminated_in")
-                  .join(running.select(KEY, "n_rem", "n_gone"), KEY)
-                  .join(tallies, [KEY, "candidate_id"], "left")
-                  .withColumn("total", F.coalesce("total", F.lit(0).cast("long"))))
-        per_election = totals.groupBy(KEY).agg(
-            F.count(F.when(F.col("total") == 0, 1)).alias("n_zero"),
-            F.min(F.struct(F.col("total"), (-F.col("candidate_id")).alias("neg_id"))).alias("lowest"),
-            F.min("candidate_id").alias("min_id"))
-        t = totals.join(per_election, KEY)
-        batch_zero = (F.col("n_zero") > 0) & (F.col("total") == 0) & ~(
-            (F.col("n_zero") == F.col("n_rem")) & (F.col("candidate_id") == F.col("min_id")))
-        single = (F.col("n_zero") == 0) & (F.col("candidate_id") == -F.col("lowest.neg_id"))
-        order = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("candidate_id")))
-        leaving = (t.where(batch_zero | single)
-                   .select(KEY, "candidate_id", (F.col("n_gone") + order).cast("int").alias("left_in")))
-        state = materialize(
-            state.join(leaving, [KEY, "candidate_id"], "left")
-            .select(KEY, "candidate_id", F.coalesce("eliminated_in", "left_in").alias("eliminated_in")))
-        now = state.where(F.col("eliminated_in").isNotNull()).count()
-        if now == done:
-            break
-        done = now
-    sizes = state.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    return (state.join(sizes, KEY)
-            .select(KEY, "candidate_id", "eliminated_in",
-                    F.when(F.col("eliminated_in").isNull(), F.lit(1))
-                    .otherwise(F.col("n") - F.col("eliminated_in") + 1).cast("int").alias("place")))
-
-
 def irv_transfer_table(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
     """Votes of every remaining candidate in each instant-runoff round.
 
@@ -102,7 +38,7 @@ def irv_transfer_table(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING)
     Given the elimination order, each ballot's contributions are therefore known at once,
     and a running sum over the rounds gives the votes.
     """
-    order = materialize(instant_runoff(data, tuning))
+    order = materialize(instant_runoff(data))
     sizes = order.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
     state = order.join(sizes, KEY).select(KEY, "candidate_id", "eliminated_in", "n",
                                           F.coalesce("eliminated_in", "n").alias("left_in"))
@@ -155,51 +91,95 @@ def _strongly_connected(edges: DataFrame, cands: DataFrame) -> DataFrame:
 PARTIAL = "election_id long, ll double, gradient array<double>, curvature array<double>"
 STATE = ("election_id long, theta array<double>, trial array<double>, step array<double>, ll double, slope double, "
          "share double, done boolean")
+STATE_COLUMNS = [column.split()[0] for column in STATE.split(", ")]
 
 
-def _likelihood_sums(frames):
-    """Log-likelihood of the trial points with gradient and Hessian, summed per batch and election.
+def _stages(places: pd.Series, n: int, step: int = 5000):
+    """Rows that choose at each stage, their choices, and the candidates left to the others then.
 
-    Each stage's total strength is a sum over the candidates left, never a difference,
-    so that strengths far apart keep their precision.
+    Rows come in parts. Each stage yields (rows, choice, left), where ``left`` has a row of
+    zeros and ones for each of them.
     """
+    for at in range(0, len(places), step):
+        part = places.iloc[at: at + step]
+        sizes = part.map(len).to_numpy()
+        chosen = np.full((len(part), sizes.max()), -1)
+        chosen[np.arange(chosen.shape[1]) < sizes[:, None]] = np.concatenate(part.tolist())
+        left = np.ones((len(part), n))
+        for k in range(chosen.shape[1]):
+            on = np.flatnonzero(chosen[:, k] >= 0)
+            left[on, chosen[on, k]] = 0
+            yield at + on, chosen[on, k], left[on]
+
+
+def _likelihood(theta: np.ndarray, weights: np.ndarray, places: pd.Series) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood at ``theta`` with gradient and Hessian.
+
+    What speaks against a choice is summed over the candidates left, never taken as a
+    difference from one. So a few ordinary votes still count beside billions of foregone ones.
+    """
+    theta = theta - theta.max()
+    strength, n = np.exp(theta), len(theta)
+    ll, gradient, curvature = 0.0, np.zeros(n), np.zeros((n, n))
+    for on, choice, left in _stages(places, n):
+        weight, own, rest = weights[on], strength[choice], left @ strength
+        total = own + rest
+        chance = left * strength / total[:, None]
+        ll -= weight @ np.log1p(rest / own)
+        gradient += np.bincount(choice, weight * rest / total, n) - weight @ chance
+        spread = weight @ (chance * (1 - chance)) + np.bincount(choice, weight * own * rest / total ** 2, n)
+        chance[np.arange(len(on)), choice] = own / total
+        both = (chance * weight[:, None]).T @ chance
+        np.fill_diagonal(both, -spread)
+        curvature += both
+    return ll, gradient, curvature
+
+
+def _likelihood_sums(frames):
+    """Log-likelihood of the trial points with gradient and Hessian, summed per batch and election."""
     for frame in frames:
         out = []
         for election, rows in frame.groupby(KEY):
-            theta = np.array(rows["trial"].iloc[0])
-            theta = theta - theta.max()
-            strength, n = np.exp(theta), len(theta)
-            ll, gradient, curvature = 0.0, np.zeros(n), np.zeros((n, n))
-            for at in range(0, len(rows), 5000):
-                part = rows.iloc[at: at + 5000]
-                weights, sizes = part["weight"].to_numpy(float), part["places"].map(len).to_numpy()
-                chosen = np.full((len(part), sizes.max()), -1)
-                chosen[np.arange(chosen.shape[1]) < sizes[:, None]] = np.concatenate(part["places"].tolist())
-                left = np.ones((len(part), n))
-                for k in range(chosen.shape[1]):
-                    on = np.flatnonzero(chosen[:, k] >= 0)
-                    weight, choice = weights[on], chosen[on, k]
-                    total = left[on] @ strength
-                    chance = left[on] * strength / total[:, None]
-                    ll += weight @ (theta[choice] - np.log(total))
-                    gradient += np.bincount(choice, weight, n) - weight @ chance
-                    curvature += (chance * weight[:, None]).T @ chance - np.diag(weight @ chance)
-                    left[on, choice] = 0
+            ll, gradient, curvature = _likelihood(np.array(rows["trial"].iloc[0]), rows["weight"].to_numpy(float), rows["places"])
             out.append((election, ll, gradient, curvature.ravel()))
         yield pd.DataFrame(out, columns=[KEY, "ll", "gradient", "curvature"])
 
 
+def _has_maximum(places: pd.Series, n: int) -> bool:
+    """Whether chains of 'chosen ahead of' lead from every candidate to every other."""
+    reach = np.eye(n)
+    for _, choice, left in _stages(places, n):
+        reach += np.eye(n)[choice].T @ left
+    for _ in range(n.bit_length()):
+        reach = np.minimum(reach @ reach, 1)
+    return bool((reach > 0).all())
+
+
+def _fit(rows: pd.DataFrame) -> pd.DataFrame:
+    """The fit of one election from all its orders; no row where there is no maximum."""
+    n, weights = int(rows["n"].iloc[0]), rows["weight"].to_numpy(float)
+    state = pd.DataFrame([(rows[KEY].iloc[0], *np.zeros((3, n)), float("-inf"), 0.0, 1.0, False)], columns=STATE_COLUMNS)
+    if not _has_maximum(rows["places"], n):
+        return state[[KEY, "trial"]].iloc[:0]
+    while not state["done"].iloc[0]:
+        ll, gradient, curvature = _likelihood(state["trial"].iloc[0], weights, rows["places"])
+        sums = state.rename(columns={"ll": "old_ll"}).assign(ll=ll, gradient=[gradient], curvature=[curvature.ravel()])
+        state = _newton_step(sums).set_axis(STATE_COLUMNS, axis=1)
+    return state[[KEY, "trial"]]
+
+
 def _newton_step(rows: pd.DataFrame) -> pd.DataFrame:
     """One election's next trial point from the sums at its last one.
 
     A trial that lowers the likelihood halves the step. Otherwise it becomes the new point
-    and a full Newton step follows. The fit is done when that step is below 1e-9, or when
-    steps stop shrinking at the limit of double precision.
+    and a full Newton step follows. Sums of a likelihood carry a rounding error, ``slack``. A
+    step that promises less gain than that is the last one: it is taken without a trial, since
+    close to the maximum every Newton step squares the error that is left.
     """
     old = rows.iloc[0]
     ll, theta, trial, step = rows["ll"].sum(), *(np.array(old[c]) for c in ("theta", "trial", "step"))
-    slack = 1e-13 * abs(ll)
-    if not ll >= old["old_ll"] + 1e-4 * old["share"] * old["slope"] - slack and old["share"] > 1e-9:
+    slack = 1e-12 * abs(ll)
+    if not ll >= old["old_ll"] + 1e-4 * old["share"] * old["slope"] - slack:
         share = old["share"] / 2
         return pd.DataFrame([(old[KEY], theta, theta + share * step, step, old["old_ll"], old["slope"], share, False)])
     gradient, n = np.sum(rows["gradient"].tolist(), axis=0), len(trial)
@@ -209,12 +189,33 @@ def _newton_step(rows: pd.DataFrame) -> pd.DataFrame:
     new = np.zeros(n)
     new[free] = scale * np.linalg.lstsq(-curvature[np.ix_(free, free)] * scale * scale[:, None],
                                         gradient[free] * scale, rcond=None)[0]
-    size, before, slope = np.abs(new).max(), np.abs(step).max(), gradient @ new
-    done = size < 1e-9 or (0 < before <= 2 * size and slope <= slack)
-    return pd.DataFrame([(old[KEY], trial, trial + new, new, ll, slope, 1.0, done)])
+    slope = gradient @ new
+    return pd.DataFrame([(old[KEY], trial, trial + new, new, ll, slope, 1.0, slope <= slack)])
 
 
-def plackett_luce(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
+def _fit_in_passes(places: DataFrame, fit: DataFrame, profile: Profile, tuning: JoinTuning) -> list[DataFrame]:
+    """Fits of elections too large for one task; each table has those that ended in the same pass."""
+    own = fit.select(KEY)
+    cands = profile.candidates.join(own, KEY, "left_semi")
+    ballots = join_dimension(profile.ballots.where("weight > 0"), own, KEY, "inner", tuning)
+    edges = P.pairwise_support(Profile(KEY, cands, ballots, profile.elections))
+    places = materialize(places)
+    zeros = F.transform("ids", lambda _: F.lit(0.0))
+    state = materialize(fit.join(_strongly_connected(edges, cands.select(KEY, "candidate_id")), KEY).select(
+        KEY, zeros.alias("theta"), zeros.alias("trial"), zeros.alias("step"), F.lit(float("-inf")).alias("ll"),
+        F.lit(0.0).alias("slope"), F.lit(1.0).alias("share"), F.lit(False).alias("done")))
+    fitted = []
+    while state.limit(1).count():
+        sums = (join_dimension(places, state.select(KEY, "trial"), KEY, "inner", tuning)
+                .mapInPandas(_likelihood_sums, PARTIAL))
+        state = materialize(sums.join(state.withColumnRenamed("ll", "old_ll"), KEY)
+                            .groupBy(KEY).applyInPandas(_newton_step, STATE))
+        fitted.append(state.where("done").select(KEY, "trial"))
+        state = state.where("not done")
+    return fitted
+
+
+def plackett_luce(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING, task_cells: int = 2_000_000) -> DataFrame:
     """Maximum-likelihood Plackett-Luce strengths (summing to 1) by Newton's method.
 
     A ballot c1..ck contributes, at each stage i, the choice of c_i among the declared
@@ -225,37 +226,27 @@ def plackett_luce(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING) -> Da
     Elections whose maximum is not attained (support graph not strongly connected) get
     nulls; a single declared candidate gets strength 1.
 
-    A pass joins each unfinished election's trial point to its weighted distinct orders
-    and shuffles one sum per task and election. The points are checkpointed each time.
+    An election with up to ``task_cells`` orders times candidates is fitted in one task. For a
+    larger one, each pass joins its trial point to its orders and shuffles one sum per task;
+    the points are checkpointed each time.
     """
     profile = ranked_profile(data)
-    orders = weighted_orders(profile)
+    orders = materialize(weighted_orders(profile).where(F.size("ranking") > 0))
     cands = materialize(profile.candidates.select(KEY, "candidate_id"))
-    edges = P.pairwise_support(Profile(KEY, profile.candidates,
-                                       profile.ballots.where(F.col("weight") > 0), profile.elections))
     listed = cands.groupBy(KEY).agg(F.array_sort(F.collect_list("candidate_id")).alias("ids"))
-    fit = materialize(_strongly_connected(edges, cands).join(listed.where(F.size("ids") > 1), KEY))
+    cells = F.coalesce(F.col("n_orders"), F.lit(0)) * F.size("ids")
+    fit = materialize(listed.where(F.size("ids") > 1)
+                      .join(orders.groupBy(KEY).agg(F.count("*").alias("n_orders")), KEY)
+                      .select(KEY, "ids", (cells * F.greatest(F.lit(1), F.size("ids") / 1000) > task_cells).alias("large")))
     stages = F.slice("ranking", 1, F.least(F.size("ranking"), F.size("ids") - 1))
-    places = materialize(
-        join_dimension(orders.where(F.size("ranking") > 0), fit, KEY, "inner", tuning)
-        .select(KEY, "weight", "ids", stages.alias("stages"))
-        .select(KEY, "weight", F.transform("stages", lambda c: (F.array_position("ids", c) - 1).cast("int"))
-                .alias("places")))
-    zeros = F.transform("ids", lambda _: F.lit(0.0))
-    state = materialize(fit.select(KEY, zeros.alias("theta"), zeros.alias("trial"), zeros.alias("step"),
-                                   F.lit(float("-inf")).alias("ll"), F.lit(0.0).alias("slope"),
-                                   F.lit(1.0).alias("share"), F.lit(False).alias("done")))
-    fitted = []
-    while state.limit(1).count():
-        sums = (join_dimension(places, state.select(KEY, "trial"), KEY, "inner", tuning)
-                .mapInPandas(_likelihood_sums, PARTIAL))
-        state = materialize(sums.join(state.withColumnRenamed("ll", "old_ll"), KEY)
-                            .groupBy(KEY).applyInPandas(_newton_step, STATE))
-        fitted.append(state.where("done").select(KEY, "trial"))
-        state = state.where("not done")
-    result = fit.select(KEY, "ids").limit(0).withColumn("trial", F.array().cast("array<double>"))
-    if fitted:
-        result = fit.join(reduce(DataFrame.unionByName, fitted), KEY)
+    places = (join_dimension(orders, fit, KEY, "inner", tuning)
+              .select(KEY, "weight", "ids", "large", stages.alias("stages"))
+              .select(KEY, "weight", "large", F.size("ids").alias("n"),
+                      F.transform("stages", lambda c: (F.array_position("ids", c) - 1).cast("int")).alias("places")))
+    fitted = [places.where("not large").groupBy(KEY).applyInPandas(_fit, "election_id long, trial array<double>")]
+    if fit.where("large").limit(1).count():
+        fitted += _fit_in_passes(places.where("large"), fit.where("large"), profile, tuning)
+    result = fit.join(reduce(DataFrame.unionByName, fitted), KEY)
     strength = (result.withColumn("top", F.array_max("trial"))
                 .withColumn("raw", F.transform("trial", lambda t: F.exp(t - F.col("top"))))
                 .withColumn("total", F.aggregate("raw", F.lit(0.0), lambda a, x: a + x))

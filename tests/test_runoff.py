@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from prefspark.plans import committees as Cm
 from prefspark.plans import runoff as R
 from prefspark.plans.elections import ranked_profile
 from prefspark.sources.tables import ElectionData
@@ -91,7 +93,7 @@ def _runoff_rows(df):
 
 
 def test_runoff_fixtures(data):
-    got = _runoff_rows(R.instant_runoff(data))
+    got = _runoff_rows(Cm.instant_runoff(data))
     # 3 goes first, its ballots move to 4; then 2; 4 beats 1 in the final round
     assert [got[(1, c)] for c in (1, 2, 3, 4)] == [(3, 2), (2, 3), (1, 4), (None, 1)]
     # the two never-listed candidates leave first, largest id first
@@ -104,7 +106,7 @@ def test_runoff_fixtures(data):
 def test_runoff_matches_brute_force(spark, data_root):
     data = ElectionData.from_folder(spark, f"{data_root}/sf0.001")
     cands, ballots = _profiles(data)
-    got = _runoff_rows(R.instant_runoff(data))
+    got = _runoff_rows(Cm.instant_runoff(data))
     expected = {}
     for e, cs in cands.items():
         for c, v in brute_force_runoff(cs, ballots.get(e, [])).items():
@@ -112,9 +114,10 @@ def test_runoff_matches_brute_force(spark, data_root):
     assert got == expected
 
 
-def test_plackett_luce_fixtures(data):
+@pytest.mark.parametrize("task_cells", [0, 2_000_000])
+def test_plackett_luce_fixtures(data, task_cells):
     got = {}
-    for r in R.plackett_luce(data).collect():
+    for r in R.plackett_luce(data, task_cells=task_cells).collect():
         got.setdefault(r["election_id"], {})[r["candidate_id"]] = r["strength"]
     cands, ballots = _profiles(data)
     for e in (1, 3, 5, 7):
@@ -169,3 +172,12 @@ def test_plackett_luce_matches_reference(spark, data_root):
             ref = reference_strengths(cs, ballots[e])
             for c, v in ref.items():
                 assert got[e][c] == pytest.approx(v, abs=1e-8), (e, c)
+
+
+def test_fit_settles_beside_enormous_weights():
+    """A few ordinary votes beside billions of equal ones decide the strengths of all but the first."""
+    places = pd.Series([np.array(p) for p in ([0, 1], [1, 2], [2, 1], [1, 0], [2, 0])])
+    rows = pd.DataFrame({"election_id": 1, "weight": [3_999_999_999, 40, 25, 7, 9], "n": 3, "places": places})
+    theta = R._fit(rows)["trial"].iloc[0]
+    _, gradient, _ = R._likelihood(theta, rows["weight"].to_numpy(float), places)
+    assert np.abs(gradient).max() < 1e-3
