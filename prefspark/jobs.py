@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import archive as A
+from .plans import blocs as B
 from .plans import committees as Cm
 from .plans import comparisons as C
+from .plans import consensus as Cs
 from .plans import elections as E
 from .plans import reports as Rp
 from .plans import robustness as Rb
@@ -393,6 +395,16 @@ def schulze_winner(spark, folder):
     return C.schulze_winner(_data(spark, folder))
 
 
+def kemeny_young_small(spark, folder):
+    """Kemeny-Young consensus ranking of every election, and how much support it goes against."""
+    return Cs.kemeny_young(_data(spark, folder))
+
+
+def voter_blocs(spark, folder):
+    """Three blocs of voters with similar preferences in every soc/soi election."""
+    return B.voter_blocs(_data(spark, folder))
+
+
 def rule_agreement(spark, folder):
     """How often each two voting rules elect the same candidate."""
     return C.rule_agreement(_data(spark, folder))
