@@ -23,7 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """``df``, written once, with a number in ``name`` that no two rows share.
 
     Rows may lack an id or have the same one; this number tells them apart. It is

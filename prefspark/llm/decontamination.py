@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, with_row_key
+from .common import free_name, stored, with_row_key
 
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
@@ -137,6 +137,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Rows of ``docs`` without a benchmark passage. Each row is judged by itself, whatever its id."""
-    rows = with_row_key(docs)
-    found = find_benchmark_passages(rows, benchmark, "row_key", **options).select("row_key").distinct()
-    return rows.join(small(stored(found, "contaminated")), "row_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    rows = with_row_key(docs, key)
+    found = find_benchmark_passages(rows, benchmark, key, **options).select(key).distinct()
+    return rows.join(small(stored(found, "contaminated")), key, "left_anti").select(*docs.columns)

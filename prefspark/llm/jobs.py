@@ -77,7 +77,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of equal row counts; equal texts share a shard."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    placed = shard_documents(read_table(spark, folder, "documents"), F.xxhash64("text"), 16, carry={
+    placed = shard_documents(read_table(spark, folder, "documents"), F.xxhash64(text), 16, carry={
         "size": (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long"), "text_crc32": F.crc32(text)})
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))

@@ -105,7 +105,8 @@ def language_of(model: LanguageModel, spark, text: Column) -> Column:
         names, score = shared.value.predict(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": score})
 
-    return predict(text)
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)  # accents alone are no letters
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

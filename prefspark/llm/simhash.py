@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, with_row_key
+from .common import free_name, stored, with_row_key
 from .components import connected_components
 
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)  # byte x bit
@@ -127,8 +127,9 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     It is the one with the smallest id. Of rows with equal ids one stays, and a row
     without an id only if its whole group has none.
     """
-    rows = with_row_key(docs)
-    name = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_key")
+    key = free_name(docs, "row_key")
+    rows = with_row_key(docs, key)
+    name = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row_key"))
     found = near_duplicates(rows.select(name.alias("name"), F.col(text_col).alias("text")), "name", "text", words, distance)
-    keep = found.where("name.row_key = component.row_key").select("name.row_key")
-    return rows.join(keep, "row_key", "left_semi").select(*docs.columns)
+    keep = found.where("name.row_key = component.row_key").select(F.col("name.row_key").alias(key))
+    return rows.join(keep, key, "left_semi").select(*docs.columns)
