@@ -93,8 +93,8 @@ def winners_all_rules(archive: PreflibArchive) -> DataFrame:
 
 
 def skipped_files(archive: PreflibArchive, fmt: str | None = None) -> DataFrame:
-    """Failing lines of invalid files (optionally of one extension), for the skip log."""
-    p = archive.problems
+    """Stretches of failing lines of invalid files (optionally of one extension), for the skip log."""
+    p = archive.problem_log
     if fmt is not None:
         p = p.where(F.lower(F.col(KEY)).endswith("." + fmt))
     return p

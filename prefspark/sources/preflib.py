@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ALL_FORMATS, PAIRWISE, RANKED_FORMATS
@@ -125,6 +125,14 @@ class PreflibArchive:
         return (expected.join(self._candidate_lines.select(KEY, "line_no"), [KEY, "line_no"], "left_anti")
                 .select(KEY, "line_no", F.lit("bad_candidate").alias("reason")))
 
+    def _missing_stretches(self) -> DataFrame:
+        """The same lines as stretches: file_path, line_no, last_line."""
+        ends = self._short_files.select(KEY, "n", F.explode(F.array(F.lit(0).cast("long"), F.col("n") + 1)).alias("line_no"))
+        known = ends.unionByName(self._candidate_lines.join(self._short_files.select(KEY), KEY, "left_semi").select(KEY, "n", "line_no"))
+        following = F.lead("line_no").over(Window.partitionBy(KEY).orderBy("line_no"))
+        return (known.withColumn("next", following).where(F.col("next") > F.col("line_no") + 1)
+                .select(KEY, (F.col("line_no") + 1).alias("line_no"), (F.col("next") - 1).alias("last_line")))
+
     @cached_property
     def _declared(self) -> DataFrame:
         """Per file: sorted array of declared candidate ids (the usable candidate lines)."""
@@ -156,6 +164,12 @@ class PreflibArchive:
         """Every failing line: file_path, line_no, reason (first reason that applies)."""
         return self._present_problems.unionByName(self._missing_candidates())
 
+    @cached_property
+    def problem_log(self) -> DataFrame:
+        """The same with ``last_line``: missing lines in a row are one entry, however many a header declares."""
+        return (self._present_problems.withColumn("last_line", F.col("line_no"))
+                .unionByName(self._missing_stretches().withColumn("reason", F.lit("bad_candidate"))))
+
     @cached_property
     def _present_problems(self) -> DataFrame:
         h = self.headers

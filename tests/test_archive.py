@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from prefspark.plans import archive as A
 from prefspark.plans import elections as E
-from prefspark.plans.writers import export_lines
+from prefspark.plans.writers import export_lines, ingest_archive
 from prefspark.sources.preflib import PreflibArchive
 
 from .fixtures import fixture_data
@@ -128,3 +130,17 @@ def test_export_round_trip(spark):
         table_edges = {(r["election_id"], r["src"], r["dst"], r["weight"])
                        for r in E.pairwise_support(data).collect() if fmts[r["election_id"]] == fmt}
         assert file_edges == table_edges
+
+
+def test_enormous_header_fills_no_log(spark):
+    """A header that declares three billion candidates is one log entry per gap, and other files still load."""
+    texts = {"huge.soc": ["3000000000", "1,A", "2,B"], "gap.soc": ["4", "1,A", "x", "3,C"],
+             "fine.soc": ["2", "1,A", "2,B", "1,1,1", "5,2,1"]}
+    lines = spark.createDataFrame([(path, n, line) for path, text in texts.items() for n, line in enumerate(text)],
+                                  "file_path string, line_no bigint, line string")
+    archive = PreflibArchive(lines)
+    assert {tuple(r) for r in A.skipped_files(archive, "soc").select("file_path", "line_no", "last_line", "reason").collect()} == {
+        ("huge.soc", 3, 3_000_000_000, "bad_candidate"), ("gap.soc", 2, 2, "bad_candidate"), ("gap.soc", 4, 4, "bad_candidate")}
+    assert [tuple(r)[:2] for r in A.elect(archive, "soc", "borda").collect()] == [("fine.soc", 2)]
+    loaded = {r["file_path"]: r["valid"] for r in ingest_archive(archive, tempfile.mkdtemp(prefix="archive-")).collect()}
+    assert loaded == {"huge.soc": False, "gap.soc": False, "fine.soc": True}
