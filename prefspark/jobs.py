@@ -19,6 +19,7 @@ from .plans import committees as Cm
 from .plans import comparisons as C
 from .plans import consensus as Cs
 from .plans import elections as E
+from .plans import history as H
 from .plans import reports as Rp
 from .plans import robustness as Rb
 from .plans import runoff as R
@@ -412,6 +413,11 @@ def rule_agreement(spark, folder):
 
 # ---------------------------------------------------------------- how firm results are
 
+def lead_history(spark, folder):
+    """Who led each soc/soi election at which time, and how people voted meanwhile."""
+    return H.lead_history(_data(spark, folder))
+
+
 def winner_confidence(spark, folder):
     """Every candidate's chance to be the Borda winner if the voters were polled anew."""
     return Rb.winner_confidence(_data(spark, folder))
