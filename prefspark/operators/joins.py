@@ -3,8 +3,8 @@
 Ballots are heavily skewed by election: one poll may hold a third of all rows.
 A plain shuffle join would send that whole election to one task. The join here
 
-* broadcasts the dimension when a bounded probe proves it small, which removes
-  the shuffle of the fact table altogether, and otherwise
+* broadcasts the dimension when a bounded probe proves it small in rows and bytes,
+  which removes the shuffle of the fact table altogether, and otherwise
 * finds the hot keys from a sample of the fact table (a list whose length is
   bounded by ``1 / hot_share``), joins the rows of those keys against a
   broadcast of just their dimension rows, and shuffle-joins only the cold rest.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class JoinTuning:
     broadcast_rows: int = 200_000  # dimension rows that may be broadcast whole
+    broadcast_bytes: int = 64_000_000  # and their size, written as JSON
     sample_fraction: float = 0.01  # share of fact rows inspected to find hot keys
     hot_share: float = 0.002  # a key holding this share of the sample is hot
     min_sample_rows: int = 1000  # below this the fact table is too small to split
@@ -31,9 +32,16 @@ class JoinTuning:
 DEFAULT_TUNING = JoinTuning()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows (a bounded probe)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, tuning: JoinTuning = DEFAULT_TUNING) -> bool:
+    """True when ``df`` provably stays within the limits on rows and bytes (a bounded probe)."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, n_bytes = df.limit(tuning.broadcast_rows + 1).agg(F.count("*"), size).first()
+    return rows <= tuning.broadcast_rows and (n_bytes or 0) <= tuning.broadcast_bytes
+
+
+def broadcast_small(df: DataFrame, tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
+    """``df``, marked for broadcasting if it is small enough."""
+    return F.broadcast(df) if fits_broadcast(df, tuning) else df
 
 
 def hot_keys(fact: DataFrame, key: str, tuning: JoinTuning = DEFAULT_TUNING) -> list:
@@ -52,7 +60,7 @@ def hot_keys(fact: DataFrame, key: str, tuning: JoinTuning = DEFAULT_TUNING) ->
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
                    tuning: JoinTuning = DEFAULT_TUNING) -> DataFrame:
     """Join ``fact`` with ``dim`` (unique on ``key``) without a skewed shuffle."""
-    if fits_broadcast(dim, tuning.broadcast_rows):
+    if fits_broadcast(dim, tuning):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, tuning)
     if not hot:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving ballots.
 
 Arriving ballot rows are validated against static election and candidate
-tables (a broadcast stream-static join), de-duplicated by ``ballot_id`` in the
+tables (a stream-static join, broadcast while they are small), de-duplicated by ``ballot_id`` in the
 state store (no watermark: a redelivered ballot counts once however late it
 comes), and then tallied with stateful aggregations.
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import RANKED_FORMATS
 from ..operators import pairwise as P
+from ..operators.joins import broadcast_small
 from ..operators.validation import ballot_verdict, election_context
 from ..sources.tables import ElectionData
 
@@ -45,7 +46,7 @@ def ballot_stream(spark: SparkSession, ballots_path: str, schema, max_files_per_
 
 def judged_stream(stream: DataFrame, data: ElectionData) -> DataFrame:
     """Stream rows with their verdict, each ballot_id once (state-store de-duplication)."""
-    ctx = F.broadcast(election_context(data))
+    ctx = broadcast_small(election_context(data))
     return (stream.join(ctx, "election_id", "left")
             .select("ballot_id", "election_id", "weight",
                     F.array_distinct("ranking").alias("ranking"), "cast_at", "received_at",
@@ -166,7 +167,7 @@ def pairwise_support_tally(spark: SparkSession, data: ElectionData, ballots_path
 def turnout_windows(spark: SparkSession, data: ElectionData, ballots_path: str, folder: str) -> DataFrame:
     """Hourly turnout by cast time: distinct ballots and their non-negative weight, late ones included."""
     _use_rocksdb(spark)
-    known = F.broadcast(data.elections.select("election_id"))
+    known = broadcast_small(data.elections.select("election_id"))
     stream = (ballot_stream(spark, ballots_path, data.ballots.schema)
               .join(known, "election_id", "left_semi")
               .where(F.col("cast_at").isNotNull())
