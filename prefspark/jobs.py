@@ -20,15 +20,17 @@ from .plans import comparisons as C
 from .plans import consensus as Cs
 from .plans import elections as E
 from .plans import history as H
+from .plans import purchases as Pu
 from .plans import reports as Rp
 from .plans import robustness as Rb
 from .plans import runoff as R
 from .plans import writers as Wr
 from .session import job_folder
 from .sources.preflib import PreflibArchive
-from .sources.tables import ElectionData, read_preflib_lines
+from .sources.tables import ElectionData, read_preflib_lines, read_table
 from .sources.text_files import read_ballot_folder
 from .streaming import ballots as S
+from .streaming import certified as Ct
 
 
 def _data(spark: SparkSession, folder: str) -> ElectionData:
@@ -368,6 +370,11 @@ def streaming_turnout_windows(spark, folder):
                              job_folder(spark, "streaming_turnout_windows", folder))
 
 
+def certify_results(spark, folder):
+    """Results of all soc/soi elections, each published when its election closed."""
+    return Ct.certify_results(spark, _data(spark, folder), _ballots_path(folder), job_folder(spark, "certify_results", folder))
+
+
 # ---------------------------------------------------------------- iterative rules
 
 def instant_runoff(spark, folder):
@@ -428,6 +435,19 @@ def spoiler_report(spark, folder):
     return Rb.spoiler_report(_data(spark, folder))
 
 
+# ---------------------------------------------------------------- preferences read from orders
+
+def rank_suppliers(spark, folder):
+    """All suppliers, ranked by beatpaths over what customers order."""
+    return Pu.rank_suppliers(*(read_table(spark, folder, t) for t in ("supplier", "orders", "lineitem")))
+
+
+def winners_by_region(spark, folder):
+    """The brand that customers prefer in every nation, every region and overall."""
+    return Pu.winners_by_region(*(read_table(spark, folder, t)
+                                  for t in ("customer", "orders", "lineitem", "part", "nation", "region")))
+
+
 # ---------------------------------------------------------------- text files on disk
 
 def score_ballot_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -308,6 +308,25 @@ SELECT j.election_id, count(*) AS n_late,
 FROM judged j WHERE j.closed_at IS NOT NULL AND j.received_at > j.closed_at AND j.reason IS DISTINCT FROM 'unknown_election'
 GROUP BY j.election_id"""
 
+CERTIFIED_RESULTS_SQL = PRELUDE + r"""
+, timely AS (
+  SELECT vb.ballot_id, vb.election_id, vb.weight FROM vb JOIN el USING (election_id)
+  WHERE vb.fmt IN ('soc', 'soi') AND vb.received_at <= el.closed_at
+), totals AS (
+  SELECT election_id, count(*) AS n_ballots, sum(weight) AS total_weight FROM timely GROUP BY election_id
+), points AS (
+  SELECT v.election_id, v.candidate_id, sum(v.weight * (v.k - v.pos)) AS score
+  FROM vpos v JOIN timely USING (ballot_id) GROUP BY v.election_id, v.candidate_id
+), best AS (
+  SELECT * FROM points WHERE score > 0
+  QUALIFY row_number() OVER (PARTITION BY election_id ORDER BY score DESC, candidate_id) = 1
+)
+SELECT s.election_id, coalesce(t.n_ballots, 0) AS n_ballots, coalesce(t.total_weight, 0) AS total_weight,
+       b.candidate_id, b.score
+FROM scope s LEFT JOIN totals t USING (election_id) LEFT JOIN best b USING (election_id)
+WHERE s.fmt IN ('soc', 'soi')
+"""
+
 ORACLE_SQL = {
     "clean_ballots": CLEAN_BALLOTS_SQL,
     "ballot_positions": BALLOT_POSITIONS_SQL,
@@ -355,4 +374,5 @@ ORACLE_SQL = {
     "election_integrity_report": ELECTION_INTEGRITY_REPORT_SQL,
     "late_ballot_report": LATE_BALLOT_REPORT_SQL,
     "streaming_ballot_ingest": CLEAN_BALLOTS_SQL,
+    "certify_results": CERTIFIED_RESULTS_SQL,
 }
