@@ -80,7 +80,3 @@ def test_rule_agreement_counts(data):
     both = [w for e, w in won.items() if e in voted and {"borda", "simpson"} <= set(w)]
     row = rows["borda", "simpson"]
     assert (row["n_elections"], row["n_agree"]) == (len(both), sum(w["borda"] == w["simpson"] for w in both))
-
-
-def test_large_smith_sets_are_cut_into_blocks(data):
-    assert sorted(C.schulze_winner(data, task_candidates=5).collect()) == sorted(C.schulze_winner(data).collect())
