@@ -92,6 +92,7 @@ PARTIAL = "election_id long, ll double, gradient array<double>, curvature array<
 STATE = ("election_id long, theta array<double>, trial array<double>, step array<double>, ll double, slope double, "
          "share double, done boolean")
 STATE_COLUMNS = [column.split()[0] for column in STATE.split(", ")]
+SPREAD = 300  # log-strengths further apart do not share a scale
 
 
 def _stages(places: pd.Series, n: int, step: int = 5000):
@@ -117,14 +118,24 @@ def _likelihood(theta: np.ndarray, weights: np.ndarray, places: pd.Series) -> tu
 
     What speaks against a choice is summed over the candidates left, never taken as a
     difference from one. So a few ordinary votes still count beside billions of foregone ones.
+    Strengths too far apart for one scale are taken relative to the strongest candidate of each
+    choice. A point that leaves a choice no chance at all has likelihood minus infinity.
     """
     theta = theta - theta.max()
     strength, n = np.exp(theta), len(theta)
     ll, gradient, curvature = 0.0, np.zeros(n), np.zeros((n, n))
     for on, choice, left in _stages(places, n):
-        weight, own, rest = weights[on], strength[choice], left @ strength
+        if theta.min() > -SPREAD:
+            weight, own, others = weights[on], strength[choice], left * strength
+        else:
+            top = np.maximum(theta[choice], np.where(left > 0, theta, -np.inf).max(axis=1))
+            weight, own = weights[on], np.exp(theta[choice] - top)
+            others = left * np.exp(np.minimum(theta - top[:, None], 0))
+        if not own.all():
+            return float("-inf"), gradient, curvature
+        rest = others.sum(axis=1)
         total = own + rest
-        chance = left * strength / total[:, None]
+        chance = others / total[:, None]
         ll -= weight @ np.log1p(rest / own)
         gradient += np.bincount(choice, weight * rest / total, n) - weight @ chance
         spread = weight @ (chance * (1 - chance)) + np.bincount(choice, weight * own * rest / total ** 2, n)
@@ -179,7 +190,7 @@ def _newton_step(rows: pd.DataFrame) -> pd.DataFrame:
     old = rows.iloc[0]
     ll, theta, trial, step = rows["ll"].sum(), *(np.array(old[c]) for c in ("theta", "trial", "step"))
     slack = 1e-12 * abs(ll)
-    if not ll >= old["old_ll"] + 1e-4 * old["share"] * old["slope"] - slack:
+    if not (np.isfinite(ll) and ll >= old["old_ll"] + 1e-4 * old["share"] * old["slope"] - slack):
         share = old["share"] / 2
         return pd.DataFrame([(old[KEY], theta, theta + share * step, step, old["old_ll"], old["slope"], share, False)])
     gradient, n = np.sum(rows["gradient"].tolist(), axis=0), len(trial)

@@ -181,3 +181,21 @@ def test_fit_settles_beside_enormous_weights():
     theta = R._fit(rows)["trial"].iloc[0]
     _, gradient, _ = R._likelihood(theta, rows["weight"].to_numpy(float), places)
     assert np.abs(gradient).max() < 1e-3
+
+
+def test_steps_that_go_too_far_are_halved():
+    """A trial that leaves a choice without any chance is not taken for a better one."""
+    places = pd.Series([np.array(p) for p in ([0], [1], [2])])
+    far = np.array([0.0, -2000.0, -900.0])
+    ll, gradient, curvature = R._likelihood(far, np.array([3.0, 2.0, 1.0]), places)
+    assert ll == -np.inf
+    rows = pd.DataFrame({"election_id": [1], "theta": [np.zeros(3)], "trial": [far], "step": [far], "old_ll": [-7.0],
+                         "slope": [1.0], "share": [1.0], "ll": [ll], "gradient": [gradient], "curvature": [curvature.ravel()]})
+    _, theta, trial, _, ll, _, share, done = R._newton_step(rows).iloc[0]
+    assert (list(theta), list(trial), ll, share, done) == ([0, 0, 0], [0, -1000, -450], -7.0, 0.5, False)
+
+
+def test_likelihood_of_strengths_far_apart():
+    """Choices between weak candidates count in full however strong the others are."""
+    ll, gradient, _ = R._likelihood(np.array([0.0, -900.0, -900.0]), np.ones(2), pd.Series([np.array([0, 1]), np.array([0, 2])]))
+    assert ll == pytest.approx(-2 * np.log(2)) and gradient == pytest.approx(np.zeros(3))
