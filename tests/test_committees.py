@@ -6,6 +6,7 @@ import datetime as dt
 from itertools import combinations_with_replacement
 from math import factorial, prod
 
+import numpy as np
 import pytest
 
 from prefspark.plans import committees as Cm
@@ -153,3 +154,12 @@ def test_spoilers_match_elections_held_again(tables):
         got = [tuple(r) for r in Rb.spoiler_report(data).collect()]
         assert len(got) == len(set(got)) and set(got) == want
         assert want or data is not tables[1]
+
+
+def test_only_close_races_are_drawn():
+    """Candidates far behind need no draws, and orders that differ only in their places are one."""
+    points = np.array([[4.0, 3, 2, 1], [3, 4, 2, 1], [4, 3, 1, 2], [3, 4, 1, 2]])
+    close, leads, voters = Rb.close_race(points, np.array([300, 290, 200, 205]))
+    assert close.tolist() == [0, 1] and leads.tolist() == [[0, -1], [0, 1]] and voters.tolist() == [500, 495]
+    close, _, _ = Rb.close_race(points, np.array([900, 100, 900, 100]))
+    assert close.tolist() == [0]
