@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -54,6 +55,26 @@ def test_publish_replaces_only_changed_elections(spark, folder):
         E.winners_all_rules(data).where(F.col("election_id") != target))
 
 
+def test_published_election_is_one_file(spark, folder):
+    """Winners of all rules come from different tasks, but lie together in the results table."""
+    out = tempfile.mkdtemp(prefix="publish-")
+    elections = Wr.publish_results(ElectionData.from_folder(spark, folder), out).select("election_id").distinct().count()
+    assert len(glob.glob(f"{out}/winners/election_id=*/*.parquet")) == elections
+
+
+def test_valid_ballots_of_an_election_lie_together(spark, folder):
+    """Only an election at the border between two tasks may be in both, so counts shrink before they are shuffled."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = E.clean_ballots(ElectionData.from_folder(spark, folder)).select("election_id", F.spark_partition_id().alias("task"))
+        places = {(r["election_id"], r["task"]) for r in kept.distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tasks = {task for _, task in places}
+    assert len(tasks) > 1
+    assert len(places) < len({election for election, _ in places}) + len(tasks)
+
+
 def test_ingest_loads_each_file_once(spark, folder):
     archive = PreflibArchive(read_preflib_lines(spark, folder))
     out = tempfile.mkdtemp(prefix="ingest-")
