@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
+
+from prefspark import jobs
 from prefspark.operators.joins import JoinTuning
 from prefspark.operators.validation import valid_ballots
 from prefspark.sources.tables import ElectionData
 
 
+@pytest.mark.parametrize("job", [jobs.winners_all_rules])
+def test_results_follow_from_stored_ballots(spark, data_root, job):
+    read = job(spark, f"{data_root}/sf0.001").inputFiles()
+    assert not [file for file in read if "/ballots.parquet" in file]
+
+
 def test_a_large_election_is_dealt_out_without_reading_ballots_twice(spark):
     ballots = [(b % 1000, 1 if b % 1000 < 900 else 2, 1, [1, 2], None, None) for b in range(1500)]
     data = ElectionData(
