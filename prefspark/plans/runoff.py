@@ -20,7 +20,7 @@ from ..operators.profile import Profile
 from ..session import materialize
 from ..sources.tables import ElectionData
 from .committees import instant_runoff
-from .elections import KEY, ranked_profile
+from .elections import KEY, ranked_profile, validated
 
 
 def weighted_orders(profile: Profile) -> DataFrame:
@@ -38,6 +38,7 @@ def irv_transfer_table(data: ElectionData, tuning: JoinTuning = DEFAULT_TUNING)
     Given the elimination order, each ballot's contributions are therefore known at once,
     and a running sum over the rounds gives the votes.
     """
+    data = validated(data)
     order = materialize(instant_runoff(data))
     sizes = order.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
     state = order.join(sizes, KEY).select(KEY, "candidate_id", "eliminated_in", "n",
