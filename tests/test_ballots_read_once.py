@@ -10,7 +10,7 @@ from prefspark.operators.validation import valid_ballots
 from prefspark.sources.tables import ElectionData
 
 
-@pytest.mark.parametrize("job", [jobs.winners_all_rules, jobs.schulze_winner, jobs.irv_transfer_table])
+@pytest.mark.parametrize("job", [jobs.winners_all_rules, jobs.schulze_winner, jobs.irv_transfer_table, jobs.voter_blocs])
 def test_results_follow_from_stored_ballots(spark, data_root, job):
     read = job(spark, f"{data_root}/sf0.001").inputFiles()
     assert not [file for file in read if "/ballots.parquet" in file]
