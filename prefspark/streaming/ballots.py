@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import RANKED_FORMATS
 from ..operators import pairwise as P
 from ..operators.joins import broadcast_small
-from ..operators.validation import ballot_verdict, election_context
+from ..operators.validation import ballot_verdict, election_context, election_share
 from ..sources.tables import ElectionData
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,6 +56,15 @@ def judged_stream(stream: DataFrame, data: ElectionData) -> DataFrame:
             .dropDuplicates(["ballot_id"]))
 
 
+def by_election(stream: DataFrame, data: ElectionData) -> DataFrame:
+    """Bring a stream's ballots together by election, a large one in several tasks.
+
+    Removing copies spreads them by ballot_id, so that each task holds few ballots of an
+    election. Brought together, their counts shrink to few rows before these are shuffled.
+    """
+    return stream.withColumn("_share", election_share(data.ballots)).repartition("election_id", "_share").drop("_share")
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
@@ -103,7 +112,7 @@ def _tally(spark, data, ballots_path, folder, explode_fn, keys, aggs) -> DataFra
     _use_rocksdb(spark)
     judged = judged_stream(ballot_stream(spark, ballots_path, data.ballots.schema), data)
     valid = judged.where(F.col("reason").isNull() & F.col("format").isin(*RANKED_FORMATS))
-    tallies = explode_fn(valid).groupBy(*keys).agg(*aggs)
+    tallies = explode_fn(by_election(valid, data)).groupBy(*keys).agg(*aggs)
     _run(tallies, f"{folder}/_checkpoint", _batch_writer(f"{folder}/updates"), "update")
     return latest_state(spark.read.parquet(f"{folder}/updates"), keys)
 
@@ -132,17 +141,15 @@ def pairwise_support_tally(spark: SparkSession, data: ElectionData, ballots_path
     """Running pairwise support graph.
 
     The stream keeps two sufficient statistics in one keyed aggregate: listed(a)
-    (rows with dst = src, a pair no distinct ranking produces) and above(a, b). Support is derived from their current
-    state as N(a, b) = listed(a) - above(b, a) over declared pairs.
+    (rows with dst = src) and above(a, b). Each candidate of a ballot is paired with itself
+    and all later ones, so one pass gives both. Support is derived from their current state
+    as N(a, b) = listed(a) - above(b, a) over declared pairs.
     """
     def stats(v):
-        listed = (v.select("election_id", F.explode("ranking").alias("src"), "weight")
-                  .withColumn("dst", F.col("src")))
-        above = (v.select("election_id", "weight", "ranking", F.posexplode("ranking").alias("pos", "src"))
-                 .select("election_id", "src",
-                         F.explode(F.slice("ranking", F.col("pos") + 2, F.size("ranking"))).alias("dst"),
-                         "weight"))
-        return listed.unionByName(above)
+        return (v.select("election_id", "weight", "ranking", F.posexplode("ranking").alias("pos", "src"))
+                .select("election_id", "src",
+                        F.explode(F.slice("ranking", F.col("pos") + 1, F.size("ranking"))).alias("dst"),
+                        "weight"))
     state = _tally(spark, data, ballots_path, folder, stats, ["election_id", "src", "dst"],
                    [F.sum("weight").alias("weight")])
     ctx = election_context(data).where(F.col("format").isin(*RANKED_FORMATS))

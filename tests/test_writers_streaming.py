@@ -15,6 +15,7 @@ from prefspark.plans import elections as E
 from prefspark.plans import writers as Wr
 from prefspark.sources.preflib import PreflibArchive
 from prefspark.sources.tables import ElectionData, read_preflib_lines
+from prefspark.streaming import ballots as S
 
 from .helpers import spark_rows
 
@@ -139,3 +140,10 @@ def test_plans_stay_in_the_jvm(spark, folder):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, f"{name} uses {node}"
+
+
+def test_pairwise_stream_reads_each_ballot_once(spark, folder):
+    """The stream keeps two states: the ballots seen and the pairs counted."""
+    work = tempfile.mkdtemp(prefix="pairwise-stream-")
+    S.pairwise_support_tally(spark, ElectionData.from_folder(spark, folder), f"{folder}/ballots.parquet", work)
+    assert sorted(path.rsplit("/", 1)[1] for path in glob.glob(f"{work}/_checkpoint/state/*")) == ["0", "1"]
