@@ -48,18 +48,22 @@ def best_order(against: np.ndarray) -> list[int]:
 
 
 def improve(against: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Move single candidates to their best place until no move lowers the disagreement."""
-    margin, moved = against - against.T, True
-    while moved:
-        moved = False
-        for c in order.copy():
-            at = int(np.flatnonzero(order == c)[0])
-            others = np.delete(order, at)
-            cost = np.append(0, np.cumsum(margin[others, c]))  # of each place of c, against the first one
-            to = int(cost.argmin())
-            if cost[to] < cost[at]:
-                order, moved = np.insert(others, to, c), True
-    return order
+    """Move single candidates to their best place until no move lowers the disagreement.
+
+    Each step compares all places of all candidates at once and makes the best move.
+    """
+    margin, n = against - against.T, len(order)
+    at = np.arange(n)
+    while True:
+        # Cost of putting each candidate (row) before each place of the present order, against the first place.
+        cost = np.zeros((n, n + 1), dtype=np.int64)
+        np.cumsum(margin[np.ix_(order, order)].T, axis=1, out=cost[:, 1:])
+        gain = cost[at, at] - cost.min(axis=1)
+        c = int(gain.argmax())
+        if gain[c] <= 0:
+            return order
+        to = int(cost[c].argmin())
+        order = np.insert(np.delete(order, c), to - (to > c), order[c])
 
 
 def better_windows(against: np.ndarray, order: np.ndarray, width: int = 9) -> np.ndarray:
@@ -106,14 +110,12 @@ def tiers(against: np.ndarray) -> list[np.ndarray]:
 
 def consensus(ids: np.ndarray, against: np.ndarray, starts: int, seed: int) -> tuple[list[int], int]:
     """The consensus ranking of ``ids`` and its disagreement."""
-    if len(ids) <= EXACT_SIZE:
-        order = best_order(against)
-    else:
-        order = []
-        for tier in tiers(against):
-            tier = np.sort(tier)
-            part = against[np.ix_(tier, tier)]
-            order += tier[best_order(part) if len(tier) <= EXACT_SIZE else searched_order(part, starts, seed)].tolist()
+    order = []
+    for tier in tiers(against):
+        tier = np.sort(tier)
+        part = against[np.ix_(tier, tier)]
+        order += tier[best_order(part) if len(tier) <= EXACT_SIZE else searched_order(part, starts, seed)].tolist()
+    if len(ids) > EXACT_SIZE:
         order = improve(against, np.array(order)).tolist()
     return ids[order].tolist(), disagreement(against, np.array(order))
 
@@ -122,11 +124,11 @@ def kemeny_young(data: ElectionData, starts: int = 200) -> DataFrame:
     """The ranking of all candidates of each election that voters disagree with least, and that disagreement.
 
     A ranking's disagreement is the support N(b, a) of every pair that it puts the other way
-    round. Up to 12 candidates the least one is found, and of equal rankings the smallest. With
-    more candidates, the tiers that beat all later ones are ranked by themselves; a tier of more
-    than 12 is searched from ``starts`` starts (fewer above 60 candidates, where each costs
-    more), and no single move can improve the result. One
-    election's margins meet in one task: they grow with its candidates, not with its ballots.
+    round. The tiers that beat all later ones are ranked by themselves. Up to 12 candidates the
+    least disagreement is found, and of equal rankings the smallest; a tier of more than 12 is
+    searched from ``starts`` starts (fewer above 60 candidates, where each costs more), and no
+    single move can improve the result. One election's margins meet in one task: they grow with
+    its candidates, not with its ballots.
     """
     graph = support_graph(data)
 

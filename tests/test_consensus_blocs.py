@@ -114,3 +114,13 @@ def test_ballots_are_in_their_nearest_bloc(tables, table, task_cells):
         gaps = np.array([[((np.array(places) - total[b] / weight[b]) ** 2).sum() for b in numbers] for places, _, _ in rows])
         own = gaps[np.arange(len(rows)), [b - 1 for _, _, b in rows]]
         assert (own > gaps.min(axis=1) * (1 + 1e-6)).sum() <= 0.01 * len(rows)
+
+
+def test_small_elections_are_ranked_tier_by_tier(monkeypatch):
+    """Only candidates that do not all beat the later ones need to be compared in every order."""
+    sizes, best_order = [], Cs.best_order
+    monkeypatch.setattr(Cs, "best_order", lambda part: sizes.append(len(part)) or best_order(part))
+    against = np.tril(np.full((12, 12), 5), -1)
+    against[0, 2], against[2, 0] = 5, 0  # 0 beats 1, 1 beats 2, and 2 beats 0
+    ranking, cost = Cs.consensus(np.arange(12), against, 10, 1)
+    assert (ranking, cost) == ([0, 1, 2, *range(3, 12)], 5) and sorted(sizes) == [1] * 9 + [3]
