@@ -6,6 +6,8 @@ pairwise and graph operators as for the service tables score it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ..operators import positional as R
 from ..operators import winners as W
 from ..operators.joins import join_dimension
 from ..operators.profile import Profile
+from ..session import stored
 from ..sources.preflib import KEY, PreflibArchive
 from .elections import SupportGraph, rule_winners
 
@@ -85,11 +88,18 @@ def elect(archive: PreflibArchive, fmt: str, rule: str) -> DataFrame:
 
 
 def winners_all_rules(archive: PreflibArchive) -> DataFrame:
-    """Winner of every valid file under each rule; pairwise files have only the graph rules."""
+    """Winner of every valid file under each rule; pairwise files have only the graph rules.
+
+    All rules read the same candidates, ballots and support graphs, so these are stored once.
+    """
+    candidates = stored(archive.candidates, "file-candidates")
     profile = file_profile(archive, COMPLETE, INCOMPLETE)
-    edges = P.pairwise_support(profile).select(KEY, "src", "dst", "weight").unionByName(read_pwg(archive))
-    sizes = archive.candidates.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_candidates"))
-    return rule_winners(profile, SupportGraph(archive.candidates, edges, sizes))
+    profile = replace(profile, ballots=stored(profile.ballots, "file-ballots"))
+    edges = stored(P.pairwise_support(profile).select(KEY, "src", "dst", "weight").unionByName(read_pwg(archive)), "file-support")
+    sizes = candidates.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_candidates"))
+    ranked = archive.valid_files.where(F.col("format").isin(COMPLETE, INCOMPLETE)).select(KEY)
+    profile = replace(profile, candidates=candidates.join(ranked, KEY, "left_semi"))
+    return rule_winners(profile, SupportGraph(candidates, edges, sizes))
 
 
 def skipped_files(archive: PreflibArchive, fmt: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import stored
 
 BALLOT_FILES = "*.{[sS][oO][cC],[sS][oO][iI],[pP][wW][gG]}"
 STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # scheme and host of a path
@@ -25,7 +25,8 @@ def read_ballot_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_path`` is relative to the folder, lines count from 0 within their file. Large
     files are read in several splits: each split counts its lines, and the splits before
-    it in the same file give the number that it starts from.
+    it in the same file give the number that it starts from. The lines are stored, since a
+    folder of many small files takes many tasks each time that it is read.
     """
     root = re.sub(STORE, "", folder).rstrip("/") + "/"
     path = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), STORE, "")
@@ -33,13 +34,13 @@ def read_ballot_folder(spark: SparkSession, folder: str) -> DataFrame:
             .option("lineSep", "\n").text(folder)
             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
-    lines = materialize(read)
+    lines = stored(read, "ballot-lines")
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
               .select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
-    return lines.join(splits, ["path", "block"]).select(
+    return stored(lines.join(splits, ["path", "block"]).select(
         F.substr(path, F.instr(path, root) + len(root)).alias("file_path"),
-        (F.col("row") + F.col("shift")).alias("line_no"), "line")
+        (F.col("row") + F.col("shift")).alias("line_no"), "line"), "numbered-lines")
 
 
 def write_text_files(lines: DataFrame, folder: str) -> int:
