@@ -18,7 +18,7 @@ from ..functions.columns import RANKED_FORMATS, points_borda
 from ..operators.joins import broadcast_small
 from ..operators.validation import ballot_verdict, election_context
 from ..sources.tables import ElectionData
-from .ballots import _run, _use_rocksdb, ballot_stream
+from .ballots import _run, _use_rocksdb, ballot_stream, by_election
 
 # Running totals. Rows without a candidate hold an election's ballots and weight, and the row
 # without an election holds the stream's clock.
@@ -44,7 +44,7 @@ def running_totals(stream: DataFrame, data: ElectionData) -> DataFrame:
     places = F.transform("ranking", lambda c, i: entry(election, closes, c, points_borda(F.col("weight"), F.size("ranking"), i)))
     clock = F.array(entry(none, none, none, F.lit(0)))
     entries = F.when(F.col("counts"), F.concat(clock, F.array(entry(election, closes, none, F.col("weight"))), places)).otherwise(clock)
-    return (ballots.select("received_at", F.inline(entries)).groupBy("election_id", "closes", "candidate_id")
+    return (by_election(ballots, data).select("received_at", F.inline(entries)).groupBy("election_id", "closes", "candidate_id")
             .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.max("received_at").alias("clock")))
 
 

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from prefspark.sources.tables import ElectionData
-from prefspark.streaming.certified import certify_results
+from prefspark.streaming.certified import certify_results, running_totals
 
 BALLOT = "ballot_id long, election_id long, weight long, ranking array<long>, cast_at timestamp, received_at timestamp"
 
@@ -46,3 +46,9 @@ def test_results_come_out_at_closing_time_and_are_corrected(spark):
     assert results(close_all=True) == everything == results(close_all=True)
     # Ballots can still come after all elections were closed at once.
     assert arrive((7, 2, 4, [1, 3], 5)) == {**everything, 2: (2, 5, 1, 8)}
+
+
+def test_ballots_of_an_election_are_counted_together(spark, data_root):
+    data = ElectionData.from_folder(spark, f"{data_root}/sf0.001")
+    plan = running_totals(data.ballots, data)._jdf.queryExecution().toString()
+    assert "hashpartitioning(election_id" in plan and "_share" in plan
